@@ -1,0 +1,22 @@
+"""Join helpers: broadcast a side only behind a checked row bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# A dimension side is broadcast only when a count proves it has at most this
+# many rows; beyond it the join is left to the planner (shuffle join with
+# adaptive skew splitting, or a runtime broadcast when statistics allow).
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Return ``df`` marked for broadcast if it provably holds <= max_rows rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap for a
+    large side, which is then returned unmarked.
+    """
+    if max_rows <= 0:
+        return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
