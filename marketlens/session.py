@@ -15,9 +15,25 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Wide record-normalization plans make constraint inference grow
+    # combinatorially; the jobs rely on explicit filters instead.
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# Runtime settings the wide ingest plans need in any session.
+PLAN_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_plan_conf(spark: SparkSession) -> None:
+    """Apply the runtime SQL settings the ingest plans rely on."""
+    for k, v in PLAN_CONF.items():
+        if spark.conf.get(k, None) != v:
+            spark.conf.set(k, v)
+
 
 def build_session(master: str | None = None, app_name: str = "marketlens",
                   conf: dict[str, str] | None = None) -> SparkSession:
