@@ -1,0 +1,25 @@
+-- Wallets flagged by either whale report, with counts and strongest signals.
+WITH thresholds AS (
+    SELECT slug, percentile_cont(0.9) WITHIN GROUP (ORDER BY CAST(size * price AS DOUBLE)) AS thr
+    FROM trades WHERE size IS NOT NULL AND price IS NOT NULL AND slug IS NOT NULL GROUP BY slug),
+wt AS (
+    SELECT t.proxy_wallet, count(*) AS n, max(CAST(t.size * t.price AS DECIMAL(28, 12))) AS mx
+    FROM trades t JOIN markets m ON t.slug = m.market_slug JOIN thresholds h ON t.slug = h.slug
+    WHERE t.trade_time BETWEEN TIMESTAMPTZ '2025-11-01 00:00:00+00' AND TIMESTAMPTZ '2025-12-01 00:00:00+00'
+      AND CAST(t.size * t.price AS DOUBLE) > h.thr AND t.proxy_wallet IS NOT NULL
+    GROUP BY t.proxy_wallet),
+pos AS (
+    SELECT proxy_wallet, slug, side, outcome, SUM(size * price) AS v FROM trades
+    WHERE trade_time BETWEEN TIMESTAMPTZ '2025-11-01 00:00:00+00' AND TIMESTAMPTZ '2025-12-01 00:00:00+00'
+      AND size IS NOT NULL AND price IS NOT NULL AND proxy_wallet IS NOT NULL
+    GROUP BY proxy_wallet, slug, side, outcome),
+wp AS (
+    SELECT p.proxy_wallet, count(*) AS n,
+           max(CAST(p.v AS DOUBLE) / CAST(m.volume_num AS DOUBLE) * 100) AS mx
+    FROM pos p JOIN markets m ON p.slug = m.market_slug
+    WHERE m.volume_num > 0 AND CAST(p.v AS DECIMAL(38, 12)) * 100 > m.volume_num * 1.0
+    GROUP BY p.proxy_wallet)
+SELECT coalesce(wt.proxy_wallet, wp.proxy_wallet) AS proxy_wallet,
+       coalesce(wt.n, 0) AS whale_trade_rows, coalesce(wp.n, 0) AS whale_position_rows,
+       wt.mx AS max_trade_value, wp.mx AS max_share_percent
+FROM wt FULL OUTER JOIN wp ON wt.proxy_wallet = wp.proxy_wallet

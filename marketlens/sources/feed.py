@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..schemas import FEED_TARGETS, PAGE_SIZE
-from ..session import reliable_checkpoint
+from ..operators.ranking import global_positions
 from .tables import read_feed_pages, read_markets
 
 
@@ -80,26 +80,9 @@ def repeated_feed_pages(pages: DataFrame) -> DataFrame:
 
 def ranked_by_creation(df: DataFrame, time_col: str = "created_at",
                        id_col: str = "market_id") -> DataFrame:
-    """Rows with ``rank``, their 0-based position in creation order.
-
-    A global ``row_number`` would pull every row into one task, so ranks
-    come from a range-partitioned sort: each row's rank is the number of
-    rows in earlier partitions plus its position in its own partition.
-    """
-    ordered = (df.repartitionByRange(F.col(time_col), F.col(id_col))
-               .sortWithinPartitions(time_col, id_col)
-               .withColumn("_gid", F.monotonically_increasing_id()))
-    ordered = reliable_checkpoint(ordered)
-    pid = F.shiftright("_gid", 33)
-    sizes = ordered.groupBy(pid.alias("_pid")).agg(F.count("*").alias("_c"),
-                                                   F.min("_gid").alias("_first"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = sizes.select("_pid", "_first", (F.sum("_c").over(w) - F.col("_c")).alias("_off"))
-    # One row per partition: small enough to broadcast whatever the table size.
-    return (ordered.withColumn("_pid", pid)
-            .join(F.broadcast(offsets), "_pid")
-            .withColumn("rank", F.col("_off") + F.col("_gid") - F.col("_first"))
-            .drop("_pid", "_gid", "_first", "_off"))
+    """Rows with ``rank``, their 0-based position in creation order
+    (creation time ascending, ties by id ascending)."""
+    return global_positions(df, [F.col(time_col).asc(), F.col(id_col).asc()], "rank")
 
 
 # Pages reaching past this many rows are ranked with a distributed sort;
