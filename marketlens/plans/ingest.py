@@ -35,8 +35,11 @@ class FeedBatch:
     entity. ``stage`` pins the unwrapped records so every entity's pass
     (and the counts) reads them without parsing page bodies again."""
 
-    def __init__(self, pages: DataFrame, stage: bool = True):
+    def __init__(self, pages: DataFrame, stage: bool = True,
+                 entities: list[Entity] | None = None):
         self.pages = pages
+        # Entities whose records these pages may hold; others hold none.
+        self.entities = entities or list(ENTITIES.values())
         records = page_records(pages)
         self.records = reliable_checkpoint(records) if stage else records
         self._normalized: dict[str, DataFrame] = {}
@@ -66,14 +69,14 @@ class FeedBatch:
             "page_seq", "pos", "entity", F.lit(UNKNOWN_ENTITY).alias("reason"),
             F.lit(None).cast("string").alias("label"), F.to_json("rec").alias("record"))
         out = bad_pages.unionByName(unknown)
-        for e in ENTITIES.values():
+        for e in self.entities:
             out = out.unionByName(rejected(self.normalized(e), e))
         return out.select(*REJECT_COLUMNS)
 
     def record_outcomes(self) -> DataFrame:
         """One row per record: page_seq, entity, ok (accepted or not)."""
         out = self.unknown_records().select("page_seq", "entity", F.lit(False).alias("ok"))
-        for e in ENTITIES.values():
+        for e in self.entities:
             out = out.unionByName(self.normalized(e).select(
                 "page_seq", F.lit(e.feed).alias("entity"), F.col("_reason").isNull().alias("ok")))
         return out
@@ -180,7 +183,9 @@ def ingest_pages(store: TableStore, pages: DataFrame,
     spark = store.spark
     entities = entities or list(ENTITIES.values())
     run = store.new_run()
-    batch = FeedBatch(pages)
+    feeds = [e.feed for e in entities]
+    pages = pages.where(F.col("entity").isin(*feeds) | ~F.col("entity").isin(*KNOWN_FEEDS))
+    batch = FeedBatch(pages, entities=entities)
     staged, affected, dates_by = {}, {}, {}
     for e in entities:
         batch.pin(e, store.stage(run, f"normalized_{e.name}", batch.normalized(e)))

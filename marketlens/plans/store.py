@@ -77,9 +77,7 @@ class TableStore:
         if name == "trades":
             if dates is not None and not dates:
                 return
-            (staged.write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(PARTITION_COL).parquet(self.path(name)))
+            _write_by_date(staged, self.path(name))
         else:
             staged.write.mode("overwrite").parquet(self.path(name))
 
@@ -87,7 +85,18 @@ class TableStore:
         if name == "trades":
             if PARTITION_COL not in df.columns:
                 df = df.withColumn(PARTITION_COL, trade_date())
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(PARTITION_COL).parquet(path))
+            _write_by_date(df, path)
         else:
             df.write.mode("overwrite").parquet(path)
+
+
+def _write_by_date(df: DataFrame, path: str) -> None:
+    """Write trades partitioned by UTC date, replacing only the dates present.
+
+    Rows are range-partitioned on (date, time) first, so each task writes a
+    contiguous run of dates (few files per date) and a hot date is still
+    split over several tasks.
+    """
+    (df.repartitionByRange(PARTITION_COL, "trade_time")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION_COL).parquet(path))
