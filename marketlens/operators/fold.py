@@ -27,8 +27,9 @@ SRC_STORED, SRC_RECORD = 0, 1
 
 @dataclass
 class FoldResult:
-    merged: DataFrame    # the whole merged table, entity columns
-    touched: DataFrame   # one row per key that got a record: merged columns + action, records, old_*
+    merged: DataFrame       # the whole merged table, entity columns
+    touched: DataFrame      # one row per key that got a record: merged columns + action, records, old_*
+    passthrough: DataFrame  # stored rows no record touched, unchanged
 
 
 def _all_not_null(cols) -> Column:
@@ -82,8 +83,9 @@ def keyed_fold(stored: DataFrame, batch: DataFrame, entity: Entity) -> FoldResul
         "records",
         *[F.when(F.col("_min_src") == SRC_STORED, F.col(f"_first_upd.{c}")).alias(f"old_{c}")
           for c in update])
-    merged = miss.unionByName(unkeyed.select(*cols)).unionByName(touched.select(*cols))
-    return FoldResult(merged=merged, touched=touched)
+    passthrough = miss.unionByName(unkeyed.select(*cols))
+    merged = passthrough.unionByName(touched.select(*cols))
+    return FoldResult(merged=merged, touched=touched, passthrough=passthrough)
 
 
 def affected_keys(touched: DataFrame, entity: Entity) -> DataFrame:

@@ -32,18 +32,27 @@ KNOWN_FEEDS = list(ENTITY_BY_FEED)
 
 class FeedBatch:
     """The records of a set of pages, unwrapped once and normalized per
-    entity. ``stage`` pins the unwrapped records so every entity's pass
-    (and the counts) reads them without parsing page bodies again."""
+    entity. Page bodies are parsed once; with ``stage`` the parsed pages
+    are pinned so every entity's pass, the rejects and the counts read
+    them without parsing page bodies again."""
 
     def __init__(self, pages: DataFrame, stage: bool = True,
                  entities: list[Entity] | None = None):
-        self.pages = pages
         # Entities whose records these pages may hold; others hold none.
         self.entities = entities or list(ENTITIES.values())
-        records = page_records(pages)
-        self.records = reliable_checkpoint(records) if stage else records
+        parsed = parsed_pages(pages).select(
+            "page_seq", "entity", "fetched_at", "parsed", "elements",
+            F.when(~F.col("parsed"), F.col("body")).alias("bad_body"))
+        self.pages = reliable_checkpoint(parsed) if stage else parsed
+        self.records = self.pages.select("page_seq", "entity", "fetched_at",
+                                         F.posexplode("elements").alias("pos", "rec"))
         self._normalized: dict[str, DataFrame] = {}
 
+    def page_info(self) -> DataFrame:
+        """Per page: page_seq, entity, parsed and n (records unwrapped)."""
+        n = F.when(F.col("elements").isNull(), 0).otherwise(F.size("elements"))
+        return self.pages.select("page_seq", "entity", "parsed", n.alias("n"))
+
     def normalized(self, entity: Entity) -> DataFrame:
         if entity.name not in self._normalized:
             self._normalized[entity.name] = normalize_records(self.records, entity)
@@ -60,11 +69,11 @@ class FeedBatch:
         return self.records.where(~F.col("entity").isin(*KNOWN_FEEDS))
 
     def rejects(self) -> DataFrame:
-        bad_pages = (parsed_pages(self.pages).where(~F.col("parsed"))
+        bad_pages = (self.pages.where(~F.col("parsed"))
                      .select("page_seq", F.lit(None).cast("int").alias("pos"), "entity",
                              F.lit(BAD_PAGE).alias("reason"),
                              F.lit(None).cast("string").alias("label"),
-                             F.col("body").alias("record")))
+                             F.col("bad_body").alias("record")))
         unknown = self.unknown_records().select(
             "page_seq", "pos", "entity", F.lit(UNKNOWN_ENTITY).alias("reason"),
             F.lit(None).cast("string").alias("label"), F.to_json("rec").alias("record"))
@@ -102,7 +111,7 @@ def ingest_counts(pages: DataFrame, batch: FeedBatch | None = None) -> DataFrame
     per_page = (batch.record_outcomes().groupBy("page_seq")
                 .agg(F.count("*").alias("received"),
                      F.count_if(F.col("ok")).alias("accepted")))
-    meta = parsed_pages(pages).select("page_seq", "entity", "parsed")
+    meta = batch.page_info().select("page_seq", "entity", "parsed")
     joined = meta.join(per_page, "page_seq", "left")
     received = F.coalesce("received", F.lit(0)).cast("int")
     acc = F.coalesce("accepted", F.lit(0)).cast("int")
@@ -167,9 +176,11 @@ def merge_into_store(store: TableStore, run: str, entity: Entity, batch_rows: Da
     else:
         stored = store.read(entity.name)
     fold = keyed_fold(stored, batch_rows, entity)
-    keys = store.stage(run, f"affected_{entity.name}", fold.touched)
-    merged = store.stage(run, entity.name, fold.merged)
-    return merged, keys, dates
+    # Stage the merged keys once; the merged table reuses them.
+    touched = store.stage(run, f"touched_{entity.name}", fold.touched)
+    merged = store.stage(run, entity.name,
+                         fold.passthrough.unionByName(touched.select(*entity.columns)))
+    return merged, touched, dates
 
 
 def ingest_pages(store: TableStore, pages: DataFrame,
@@ -208,9 +219,7 @@ def ingest_pages(store: TableStore, pages: DataFrame,
 
 def _feed_counts(spark: SparkSession, pages: DataFrame, batch: FeedBatch,
                  affected: dict[str, DataFrame]) -> DataFrame:
-    per_page = parsed_pages(pages).select(
-        "entity", "parsed",
-        F.when(F.col("elements").isNull(), 0).otherwise(F.size("elements")).alias("n"))
+    per_page = batch.page_info()
     page_counts = per_page.groupBy("entity").agg(
         F.count("*").alias("pages"), F.count_if(~F.col("parsed")).alias("bad_pages"),
         F.sum("n").cast("long").alias("records"))
@@ -218,7 +227,7 @@ def _feed_counts(spark: SparkSession, pages: DataFrame, batch: FeedBatch,
         F.count_if(F.col("ok")).alias("accepted"), F.count_if(~F.col("ok")).alias("rejected"))
     actions = None
     for name, keys in affected.items():
-        a = keys.groupBy(F.lit(ENTITIES[name].feed).alias("entity")).agg(
+        a = keys.select("action").groupBy(F.lit(ENTITIES[name].feed).alias("entity")).agg(
             F.count_if(F.col("action") == "inserted").alias("inserted"),
             F.count_if(F.col("action") == "updated").alias("updated"))
         actions = a if actions is None else actions.unionByName(a)

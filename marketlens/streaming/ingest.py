@@ -91,7 +91,7 @@ def start_ingest_counts(store: TableStore, pages: DataFrame, checkpoint: str,
 def batch_counts(pages: DataFrame) -> DataFrame:
     """Per feed: pages, bad pages, records, accepted and rejected records."""
     batch = FeedBatch(pages)
-    per_page = (batch.pages.select("entity", F.try_parse_json("body").isNull().alias("bad")))
+    per_page = batch.page_info().select("entity", (~F.col("parsed")).alias("bad"))
     page_counts = per_page.groupBy("entity").agg(F.count("*").alias("pages"),
                                                  F.count_if("bad").alias("bad_pages"))
     outcomes = batch.record_outcomes().groupBy("entity").agg(
