@@ -121,12 +121,22 @@ def whale_trades_against(trades: DataFrame, markets: DataFrame, thresholds: Data
             .orderBy(F.col("trade_time").desc()))
 
 
+def active_slugs(trades: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Slugs with a valued trade in [start, end]: the only markets whose
+    thresholds a report over that range needs."""
+    return (valued_trades(trades).where(in_range("trade_time", start, end)
+                                        & F.col("slug").isNotNull())
+            .select("slug").distinct())
+
+
 def whale_trades(trades: DataFrame, markets: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
                  percentile: float = DEFAULT_PERCENTILE,
                  max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """Whale trades: the threshold uses all history, the range only picks
-    which trades are judged."""
-    thresholds = market_whale_thresholds(trades, percentile, max_group_rows)
+    which trades are judged. Thresholds are computed only for markets that
+    traded in the range (all of their history still counts)."""
+    history = trades.join(bounded_broadcast(active_slugs(trades, start, end)), "slug", "left_semi")
+    thresholds = market_whale_thresholds(history, percentile, max_group_rows)
     return whale_trades_against(trades, markets, thresholds, start, end)
 
 
@@ -180,7 +190,10 @@ def whale_positions(trades: DataFrame, markets: DataFrame, start=DEFAULT_START,
     judged = (positions.join(live, F.col("slug") == F.col("market_slug"))
               .where(exceeds_share(F.col("user_position_volume"), F.col("volume_num"),
                                    min_share_percent)))
-    profiles = latest_wallet_profiles(trades).select("proxy_wallet", "name", "pseudonym")
+    # Profiles are needed only for wallets that passed the share test.
+    flagged = judged.select("proxy_wallet").distinct()
+    profiles = latest_wallet_profiles(trades.join(flagged, "proxy_wallet", "left_semi")).select(
+        "proxy_wallet", "name", "pseudonym")
     out = judged.join(profiles, "proxy_wallet").select(
         "proxy_wallet", "name", "pseudonym", "market_name",
         F.col("slug").alias("market_slug"), "side", "outcome", "user_position_volume",
