@@ -153,3 +153,31 @@ def load_market_exports(exports: DataFrame, offset: str = EXPORT_SOURCE_OFFSET)
     """Market exports; their extra ``id`` column (always empty) maps to no
     stored column and is dropped."""
     return load_exports(exports, MARKETS, "markets", aliases=MARKET_EXPORT_ALIASES, offset=offset)
+
+
+def read_csv_files(spark, path: str, entity: Entity, aliases: dict[str, str] | None = None,
+                   offset: str = EXPORT_SOURCE_OFFSET) -> ExportLoad:
+    """Typed rows and rejects from CSV export files on storage.
+
+    Spark's CSV reader (multi-line quoted fields, doubled quotes) reads the
+    files; rows it cannot parse land in ``_corrupt_record`` and are
+    rejected, as are rows with unreadable values. Columns map by header
+    name, so the market export's order and ``+`` header are handled.
+    """
+    aliases = aliases or {}
+    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+           .option("mode", "PERMISSIVE").option("enforceSchema", False)
+           .csv(path))
+    renamed = raw.toDF(*[aliases.get(c, c) for c in raw.columns])
+    present = set(renamed.columns)
+    values, bads = [], F.lit(False)
+    for f in entity.fields:
+        s_ = F.col(f.column) if f.column in present else F.lit(None).cast("string")
+        val, bad = _typed(s_, f.dtype, offset)
+        values.append(val.cast(f.dtype).alias(f.column))
+        bads = bads | F.coalesce(bad, F.lit(False))
+    typed = renamed.select(F.input_file_name().alias("file"), *values, bads.alias("_bad"),
+                           F.to_json(F.struct(*[F.col(c) for c in renamed.columns])).alias("record"))
+    rows = typed.where(~F.col("_bad")).select("file", *entity.columns)
+    rejects = typed.where(F.col("_bad")).select("file", F.lit(BAD_VALUE).alias("reason"), "record")
+    return ExportLoad(rows=rows, rejects=rejects)

@@ -39,3 +39,15 @@ def published_counts(spark: SparkSession, url: str, names: list[str],
                 .agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def read_table_jdbc(spark: SparkSession, url: str, table: str, partition_column: str,
+                    lower_bound, upper_bound, num_partitions: int = 8,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Scan an existing database table in ``num_partitions`` parallel range
+    queries on a numeric, date or timestamp ``partition_column``."""
+    return (spark.read.format("jdbc").option("url", url).option("dbtable", table)
+            .option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+            .option("numPartitions", num_partitions)
+            .options(**(properties or {})).load())
