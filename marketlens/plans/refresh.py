@@ -20,7 +20,7 @@ def refresh_whale_reports(store, pages: DataFrame) -> DataFrame:
     share percent)."""
     entities = [ENTITIES["trades"], ENTITIES["markets"]]
     ingest_pages(store, pages.where(F.col("entity").isin("trades", "markets")), entities)
-    trades, markets = store.read("trades"), store.read("markets")
+    trades, markets = store.read_trades_partitioned(), store.read("markets")
     run = store.new_run()
     wt = store.stage(run, "whale_trades", whales.whale_trades(trades, markets))
     wp = store.stage(run, "whale_positions", whales.whale_positions(trades, markets))

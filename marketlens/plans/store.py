@@ -51,6 +51,12 @@ class TableStore:
         entity = ENTITIES.get(name)
         return df.select(*entity.columns) if entity else df
 
+    def read_trades_partitioned(self) -> DataFrame:
+        """Stored trades with their ``trade_date`` partition column, so
+        time-range reports can prune date partitions."""
+        return self.spark.read.parquet(self.path("trades")).select(
+            *ENTITIES["trades"].columns, PARTITION_COL)
+
     def read_trade_dates(self, dates: list) -> DataFrame:
         """Stored trades of the given UTC dates only (partition pruning)."""
         df = self.spark.read.parquet(self.path("trades"))

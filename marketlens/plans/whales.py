@@ -47,6 +47,20 @@ def in_range(col: str, start, end):
     return F.col(col).between(F.lit(start), F.lit(end))
 
 
+def within(trades: DataFrame, start, end) -> DataFrame:
+    """Trades with trade_time in [start, end]. When the trades carry their
+    UTC ``trade_date`` partition column, the same bound on it prunes whole
+    date partitions before any file is opened."""
+    out = trades.where(in_range("trade_time", start, end))
+    if "trade_date" in trades.columns:
+        out = out.where(F.col("trade_date").between(F.lit(_utc_date(start)), F.lit(_utc_date(end))))
+    return out
+
+
+def _utc_date(t):
+    return t.astimezone(UTC).date() if t.tzinfo else t.date()
+
+
 def valued_trades(trades: DataFrame) -> DataFrame:
     return trades.where(has_value())
 
@@ -108,8 +122,7 @@ def whale_trades_against(trades: DataFrame, markets: DataFrame, thresholds: Data
     """Trades in [start, end] whose value exceeds their market's threshold
     (strictly, compared as double), one row per matching markets row,
     newest first. ``thresholds`` has ``slug, threshold``."""
-    recent = (valued_trades(trades)
-              .where(in_range("trade_time", start, end) & F.col("slug").isNotNull())
+    recent = (within(valued_trades(trades), start, end).where(F.col("slug").isNotNull())
               .select("trade_time", "proxy_wallet", "side", "slug",
                       trade_value().alias("trade_value")))
     joined = (recent
@@ -124,8 +137,7 @@ def whale_trades_against(trades: DataFrame, markets: DataFrame, thresholds: Data
 def active_slugs(trades: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Slugs with a valued trade in [start, end]: the only markets whose
     thresholds a report over that range needs."""
-    return (valued_trades(trades).where(in_range("trade_time", start, end)
-                                        & F.col("slug").isNotNull())
+    return (within(valued_trades(trades), start, end).where(F.col("slug").isNotNull())
             .select("slug").distinct())
 
 
@@ -158,7 +170,7 @@ def wallet_positions(trades: DataFrame, start=DEFAULT_START, end=DEFAULT_END) ->
     aggregation runs map-side, so hot wallets or markets shrink before the
     shuffle.
     """
-    return (valued_trades(trades).where(in_range("trade_time", start, end))
+    return (within(valued_trades(trades), start, end)
             .groupBy("proxy_wallet", "slug", "side", "outcome")
             .agg(F.count("*").alias("trades"), F.sum(trade_value()).alias("volume")))
 

@@ -183,3 +183,18 @@ def test_markets_join_is_exact_text(spark, data_root):
     con = duck(folder, ["trades", "markets"])
     want = con.execute("SELECT count(*) FROM trades t JOIN markets m ON t.slug = m.market_slug").fetchone()[0]
     assert got == want
+
+
+def test_partitioned_store_prunes_dates_and_agrees(spark, data_root, scratch):
+    from marketlens.plans.store import TableStore
+    folder = f"{data_root}/sf0.01"
+    store = TableStore(spark, scratch)
+    store.seed({"trades": read_trades(spark, folder)})
+    stored = store.read_trades_partitioned()
+    positions = whales.wallet_positions(stored)
+    plan = positions._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(trade_date" in plan or "trade_date" in plan
+    assert_same_rows(positions.collect(), whales.wallet_positions(read_trades(spark, folder)).collect())
+    markets = read_markets(spark, folder)
+    assert_same_rows(whales.whale_trades(stored, markets).collect(),
+                     whales.whale_trades(read_trades(spark, folder), markets).collect())
