@@ -198,3 +198,30 @@ def test_partitioned_store_prunes_dates_and_agrees(spark, data_root, scratch):
     markets = read_markets(spark, folder)
     assert_same_rows(whales.whale_trades(stored, markets).collect(),
                      whales.whale_trades(read_trades(spark, folder), markets).collect())
+
+
+def test_approx_whale_trades_core_and_grey_zone(spark, data_root):
+    import math
+    folder = f"{data_root}/sf0.01"
+    trades, markets = read_trades(spark, folder), read_markets(spark, folder)
+    approx = whales.approx_whale_trades(trades, markets).collect()
+    exact = whales.whale_trades(trades, markets).collect()
+    values = {}
+    for r in trades.where("size is not null and price is not null and slug is not null").collect():
+        values.setdefault(r.slug, []).append(float(r.size * r.price))
+    bounds = {}
+    for slug, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        r = 0.9 * (n - 1)
+        bounds[slug] = (vs[max(0, math.floor(r - 0.01 * n))], vs[min(n - 1, math.ceil(r + 0.01 * n))])
+    got = {(r.trade_time, r.proxy_wallet, r.trade_value, r.market_name) for r in approx}
+    for r in exact:
+        if float(r.trade_value) > bounds[r.market_slug][1]:
+            assert (r.trade_time, r.proxy_wallet, r.trade_value, r.market_name) in got
+    for r in approx:
+        assert float(r.trade_value) > bounds[r.market_slug][0]
+    per_market = {}
+    for r in approx:
+        per_market.setdefault(r.market_slug, set()).add(r.market_whale_threshold)
+    assert all(len(v) == 1 for v in per_market.values())
