@@ -28,6 +28,7 @@ def global_positions(df: DataFrame, order: list[Column], out_col: str = "positio
                                                    F.min("_gid").alias("_first"))
     running = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.select("_pid", "_first", (F.sum("_c").over(running) - F.col("_c")).alias("_off"))
+    # One row per partition: its size is bounded by the partition count.
     return (ordered.withColumn("_pid", pid)
             .join(F.broadcast(offsets), "_pid")
             .withColumn(out_col, F.col("_off") + F.col("_gid") - F.col("_first"))
