@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..functions.times import utc_hour
 from ..functions.values import trade_value
 from ..operators.joins import bounded_broadcast
 from ..sources.tables import read_market_events, read_markets, read_trades
@@ -89,7 +90,7 @@ def arbitrage_gaps(trades: DataFrame, markets: DataFrame,
         .select(F.col("market_slug").alias("slug")).distinct())
     t = (trades.where(F.col("price").isNotNull() & F.col("outcome_index").isin(0, 1))
          .join(binary, "slug", "left_semi")
-         .withColumn("hour", F.date_trunc("hour", "trade_time")))
+         .withColumn("hour", utc_hour("trade_time")))
     last = (t.groupBy("slug", "hour")
             .agg(*[F.max_by(F.when(F.col("outcome_index") == i, F.col("price")),
                             F.when(F.col("outcome_index") == i,

@@ -20,6 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.errors import AnalysisException
 
+from ..functions.times import utc_date
 from ..schemas import ENTITIES
 
 PARTITION_COL = "trade_date"
@@ -27,8 +28,8 @@ REJECTS = "rejects"
 
 
 def trade_date(col: str = "trade_time"):
-    """UTC calendar date of an instant (sessions run in UTC)."""
-    return F.to_date(F.col(col))
+    """UTC calendar date of an instant, whatever the session time zone."""
+    return utc_date(col)
 
 
 class TableStore:
