@@ -48,46 +48,51 @@ def needs_type(f: Field) -> bool:
     return f.kind in TYPED_KINDS or f.kind.startswith("decimal")
 
 
-def as_text(v: Column) -> Column:
+def _present(v: Column, p: Column | None) -> Column:
+    return is_present(v) if p is None else p
+
+
+def as_text(v: Column, p: Column | None = None) -> Column:
     """A string value as is; any other JSON value as its JSON text."""
-    return F.when(is_present(v), F.try_variant_get(v, "$", "string"))
+    return F.when(_present(v, p), F.try_variant_get(v, "$", "string"))
 
 
-def _numeric(v, t, ddl):
+def _numeric(v, t, ddl, p=None):
     val = F.try_variant_get(v, "$", ddl)
-    bad = is_present(v) & (val.isNull() | (t == "BOOLEAN"))
+    bad = _present(v, p) & (val.isNull() | (t == "BOOLEAN"))
     return F.when(~bad, val), bad
 
 
-def as_decimal(v: Column, t: Column, ddl: str):
+def as_decimal(v: Column, t: Column, ddl: str, p: Column | None = None):
     """JSON number or numeric string, rounded half away from zero to the
     column's scale. Booleans, other text and values that do not fit are bad."""
-    return _numeric(v, t, ddl)
+    return _numeric(v, t, ddl, p)
 
 
-def as_double(v: Column, t: Column):
-    return _numeric(v, t, "double")
+def as_double(v: Column, t: Column, p: Column | None = None):
+    return _numeric(v, t, "double", p)
 
 
-def as_int(v: Column, t: Column):
+def as_int(v: Column, t: Column, p: Column | None = None):
     """Whole number after rounding half away from zero, within int range."""
     val = F.try_variant_get(v, "$", "decimal(38,0)").try_cast("int")
-    bad = is_present(v) & (val.isNull() | (t == "BOOLEAN"))
+    bad = _present(v, p) & (val.isNull() | (t == "BOOLEAN"))
     return F.when(~bad, val), bad
 
 
-def as_bool(v: Column, t: Column):
+def as_bool(v: Column, t: Column, p: Column | None = None):
     """Only JSON booleans are booleans."""
     ok = t == "BOOLEAN"
-    return F.when(is_present(v) & ok, F.variant_get(v, "$", "boolean")), is_present(v) & ~ok
+    present = _present(v, p)
+    return F.when(present & ok, F.variant_get(v, "$", "boolean")), present & ~ok
 
 
-def as_epoch_seconds(v: Column, t: Column):
+def as_epoch_seconds(v: Column, t: Column, p: Column | None = None):
     """Epoch seconds: a JSON integer in the supported range whenever the key
     is present; an explicit null is bad too."""
     val = F.try_variant_get(v, "$", "bigint")
-    good = is_present(v) & t.isin(*INTEGER_TYPES) & val.between(MIN_EPOCH_SECONDS,
-                                                                MAX_EPOCH_SECONDS)
+    good = _present(v, p) & t.isin(*INTEGER_TYPES) & val.between(MIN_EPOCH_SECONDS,
+                                                                 MAX_EPOCH_SECONDS)
     return F.when(good, val), v.isNotNull() & ~F.coalesce(good, F.lit(False))
 
 
@@ -109,40 +114,42 @@ def parse_iso_instant(s: Column) -> tuple[Column, Column]:
     return F.when(s != "", ts), (s != "") & ts.isNull()
 
 
-def as_iso_time(v: Column, t: Column):
+def as_iso_time(v: Column, t: Column, p: Column | None = None):
     is_str = t == "STRING"
     ts, bad_text = parse_iso_instant(F.when(is_str, F.variant_get(v, "$", "string")))
-    bad = is_present(v) & (~is_str | F.coalesce(bad_text, F.lit(False)))
+    bad = _present(v, p) & (~is_str | F.coalesce(bad_text, F.lit(False)))
     return F.when(~bad, ts), bad
 
 
-def as_json_doc(v: Column, t: Column) -> Column:
+def as_json_doc(v: Column, t: Column, p: Column | None = None) -> Column:
     """A nested document kept as JSON text; falsy values ({}, [], "", 0,
     false, null) become NULL."""
     j = F.to_json(v)
     numeric = ~t.isin("STRING", "BOOLEAN") & ~t.startswith("OBJECT") & ~t.startswith("ARRAY")
     zero = numeric & (F.try_variant_get(v, "$", "double") == 0)
     falsy = j.isin(*FALSY_JSON) | F.coalesce(zero, F.lit(False))
-    return F.when(is_present(v) & ~falsy, j)
+    return F.when(_present(v, p) & ~falsy, j)
 
 
-def extract(v: Column, t: Column | None, f: Field) -> tuple[Column, Column]:
-    """``(value, bad)`` for one declared field from its member and type."""
+def extract(v: Column, t: Column | None, f: Field,
+            p: Column | None = None) -> tuple[Column, Column]:
+    """``(value, bad)`` for one declared field from its member, its type and
+    (optionally) its precomputed presence flag."""
     kind = f.kind
     if kind == TEXT:
-        return as_text(v), F.lit(False)
+        return as_text(v, p), F.lit(False)
     if kind == BOOL:
-        return as_bool(v, t)
+        return as_bool(v, t, p)
     if kind == INT:
-        return as_int(v, t)
+        return as_int(v, t, p)
     if kind == BIGINT:
-        return as_decimal(v, t, "bigint")
+        return as_decimal(v, t, "bigint", p)
     if kind == DOUBLE:
-        return as_double(v, t)
+        return as_double(v, t, p)
     if kind == ISO_TIME:
-        return as_iso_time(v, t)
+        return as_iso_time(v, t, p)
     if kind == JSON_DOC:
-        return as_json_doc(v, t), F.lit(False)
+        return as_json_doc(v, t, p), F.lit(False)
     if kind.startswith("decimal"):
-        return as_decimal(v, t, kind)
+        return as_decimal(v, t, kind, p)
     raise ValueError(f"field {f.column} has no JSON extractor ({kind})")

@@ -42,7 +42,8 @@ def normalize_records(records: DataFrame, entity: Entity) -> DataFrame:
                .select("page_seq", "pos", "fetched_at", F.to_json("rec").alias("_record"),
                        *[J.raw(F.col("rec"), k).alias(f"_r_{k}") for k in keys]))
     typed = members.select("*", *[F.schema_of_variant(f"_r_{k}").alias(f"_t_{k}")
-                                  for k in typed_keys])
+                                  for k in typed_keys],
+                           *[J.is_present(F.col(f"_r_{k}")).alias(f"_p_{k}") for k in keys])
 
     def v(key):
         return F.col(f"_r_{key}")
@@ -50,26 +51,29 @@ def normalize_records(records: DataFrame, entity: Entity) -> DataFrame:
     def t(key):
         return F.col(f"_t_{key}") if key in typed_keys else None
 
+    def p(key):
+        return F.col(f"_p_{key}")
+
     cols = []
     for f in fields:
         if entity is TRADES and f.column == "timestamp":
-            val, bad = J.as_epoch_seconds(v("timestamp"), t("timestamp"))
+            val, bad = J.as_epoch_seconds(v("timestamp"), t("timestamp"), p("timestamp"))
         else:
-            val, bad = J.extract(v(f.json_key), t(f.json_key), f)
+            val, bad = J.extract(v(f.json_key), t(f.json_key), f, p(f.json_key))
         if entity is MARKET_EVENTS and f.column == "creation_date":
             # An absent, null or empty creation date means the fetch time.
-            empty = F.coalesce(J.as_text(v(f.json_key)) == "", F.lit(False))
-            val = F.when(~J.is_present(v(f.json_key)) | empty, F.col("fetched_at")).otherwise(val)
+            empty = F.coalesce(J.as_text(v(f.json_key), p(f.json_key)) == "", F.lit(False))
+            val = F.when(~p(f.json_key) | empty, F.col("fetched_at")).otherwise(val)
         if f.has_default:
             val = F.when(v(f.json_key).isNull(), F.lit(f.default)).otherwise(val)
         cols += [val.cast(f.dtype).alias(f"_v_{f.column}"),
                  F.coalesce(bad, F.lit(False)).alias(f"_b_{f.column}")]
     missing = F.lit(False)
     for k in entity.required:
-        missing = missing | ~J.is_present(v(k))
+        missing = missing | ~p(k)
     if entity.label_key:
-        label = F.substring(F.coalesce(J.as_text(v(entity.label_key)), F.lit("N/A")),
-                            1, LABEL_CHARS)
+        label = F.substring(F.coalesce(J.as_text(v(entity.label_key), p(entity.label_key)),
+                                       F.lit("N/A")), 1, LABEL_CHARS)
     else:
         label = F.lit(None).cast("string")
     if entity is TRADES:
