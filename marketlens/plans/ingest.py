@@ -191,7 +191,6 @@ def ingest_pages(store: TableStore, pages: DataFrame,
     so a failure before the commit leaves the stored tables as they were,
     and a rerun on the same pages yields the same tables.
     """
-    spark = store.spark
     entities = entities or list(ENTITIES.values())
     run = store.new_run()
     feeds = [e.feed for e in entities]
@@ -210,15 +209,16 @@ def ingest_pages(store: TableStore, pages: DataFrame,
         new_rejects = old.select(*REJECT_COLUMNS).unionByName(new_rejects)
     staged_rejects = store.stage(run, REJECTS, new_rejects)
 
-    counts = store.stage(run, "ingest_counts", _feed_counts(spark, pages, batch, affected))
+    counts = store.stage(run, "ingest_counts", _feed_counts(batch, affected))
     for e in entities:
         store.commit(e.name, staged[e.name], dates_by[e.name])
     store.commit(REJECTS, staged_rejects)
     return counts
 
 
-def _feed_counts(spark: SparkSession, pages: DataFrame, batch: FeedBatch,
-                 affected: dict[str, DataFrame]) -> DataFrame:
+def _feed_counts(batch: FeedBatch, affected: dict[str, DataFrame]) -> DataFrame:
+    """Per feed: pages, bad pages, records, accepted, rejected, and the
+    distinct keys the merge inserted and updated."""
     per_page = batch.page_info()
     page_counts = per_page.groupBy("entity").agg(
         F.count("*").alias("pages"), F.count_if(~F.col("parsed")).alias("bad_pages"),
