@@ -24,7 +24,6 @@ RECOMMENDED_CONF = {
 # Runtime settings the wide ingest plans need in any session.
 PLAN_CONF = {
     "spark.sql.constraintPropagation.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
 }
 
 
