@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
@@ -18,16 +19,16 @@ from tokenizers import Tokenizer
 
 # Blanks outside [ \t-\r] aren't white space to every library, so no cut is made at them.
 _PIECE = re.compile(r"\s*\S++(?:(?![ \t-\r])\s+\S*+)*|\s+")
-# What str.split can't cut right: a blank before a space, and the mark it cuts at.
-_IRREGULAR = re.compile(r"\s |\x00")
+# Any white space besides spaces and line breaks, and the mark that str.split cuts at.
+_RARE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"] + ["\x00"]
 
 #: Pieces whose ids a worker keeps (about 200 bytes each); beyond that it starts afresh.
-KEPT_PIECES = 600_000
+KEPT_PIECES = 1_200_000
 
 
 def pieces(text: str) -> list[str]:
-    """Cut ``text`` before blanks that follow a visible character."""
-    if _IRREGULAR.search(text):
+    """Cut ``text`` before white space that follows a visible character."""
+    if "  " in text or "\n " in text or any(c in text for c in _RARE):
         return _PIECE.findall(text)
     return text.replace(" ", "\x00 ").split("\x00")
 
@@ -55,7 +56,7 @@ class PieceEncoder:
             self._ids.clear()
         new = [p for p in set(parts) if p not in self._ids]
         for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._ids[piece] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+            self._ids[piece] = array("I", found.ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
