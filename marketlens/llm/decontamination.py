@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.components import staged
 from ..sources.tables import read_table
+from .bit_filters import bit_array, in_bit_array
 from .shingles import SHINGLE_WORDS, shingle_set, text_words
 
 LEAST_CONTAINED = 0.8
-# The filters that tasks get have this many bits (2 MB), whatever the benchmark's size.
-FILTER_BITS = 24
 
 
 def sketch_size(n_shingles: int, least: float) -> int:
@@ -50,21 +49,6 @@ def _item_shingles(items: DataFrame, least: float) -> DataFrame:
         run, "item_id long, shingle long, n_shingles long, sketched boolean")
 
 
-def _bit_filter(shingles: DataFrame) -> np.ndarray:
-    """A bit for the leading bits of each hash. Spark sets the bits; at most 2**18 words come back."""
-    place = F.shiftrightunsigned("shingle", 64 - FILTER_BITS)
-    words = (shingles.select(F.shiftright(place, 6).alias("word"), (place % 64).cast("int").alias("bit"))
-             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow())
-    found = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    found[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return found.view(np.uint64)
-
-
-def _in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes >> np.uint64(64 - FILTER_BITS)
-    return (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-
-
 def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_CONTAINED) -> DataFrame:
     """Pairs of ``docs`` (doc_id long, text) and ``items`` (item_id long, text) they contain.
 
@@ -76,7 +60,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_CONTAINED
     """
     spark = docs.sparkSession
     shingles = staged(_item_shingles(items, least), "item-shingles")
-    filters = spark.sparkContext.broadcast((_bit_filter(shingles.where("sketched")), _bit_filter(shingles)))
+    filters = spark.sparkContext.broadcast((
+        bit_array(shingles.where("sketched"), "shingle"), bit_array(shingles, "shingle")))
 
     def search(batches):
         sketched, known = filters.value
@@ -84,8 +69,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_CONTAINED
             rows, found = [], [np.zeros(0, np.uint64)]
             for row, text in enumerate(batch["text"]):
                 hashes = shingle_set(text.as_py())
-                if _in_filter(sketched, hashes).any():
-                    found.append(hashes[_in_filter(known, hashes)])
+                if in_bit_array(sketched, hashes).any():
+                    found.append(hashes[in_bit_array(known, hashes)])
                     rows.append(np.full(len(found[-1]), row))
             if rows:
                 yield pa.RecordBatch.from_arrays(

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.components import connected_components, staged
 from ..sources.tables import read_table
+from .bit_filters import likely_rows
 from .perfect_hash import mix
 from .shingles import shingle_set
 
@@ -151,7 +152,7 @@ def _judge(docs: DataFrame, percent: int) -> DataFrame:
     # One text for each set in a group. Ids may repeat, so the text's hash goes with them.
     chosen = (rows.join(groups, "set").groupBy("set", "component")
               .agg(F.min(F.struct("text_hash", "doc_id")).alias("row")).select("set", "component", "row.*"))
-    members = (docs.alias("d").join(chosen.alias("c"), (F.col("d.text_hash") == F.col("c.text_hash"))
+    members = (likely_rows(docs, "text_hash", chosen).alias("d").join(chosen.alias("c"), (F.col("d.text_hash") == F.col("c.text_hash"))
                                     & F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")))
                .select("component", "set", "text"))
     components = connected_components(_confirmed_links(members, percent))
