@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.times import utc_hour
 from ..functions.values import trade_value
-from ..operators.joins import bounded_broadcast
 from ..sources.tables import read_market_events, read_markets, read_trades
 from . import whales
 
@@ -46,8 +45,7 @@ def insider_trading_detection(trades: DataFrame, markets: DataFrame,
     wallets = (trades.where(F.col("proxy_wallet").isNotNull()).groupBy("proxy_wallet")
                .agg(F.min("trade_time").alias("first_trade_time"),
                     F.count("*").alias("wallet_trades")))
-    ends = bounded_broadcast(
-        markets.where(F.col("market_slug").isNotNull())
+    ends = (markets.where(F.col("market_slug").isNotNull())
         .groupBy("market_slug").agg(F.max("end_date_iso").alias("end_date")))
     buys = (trades.where((F.col("side") == "BUY") & F.col("size").isNotNull()
                          & F.col("price").isNotNull() & (F.col("price") <= LONG_SHOT_PRICE)
@@ -70,8 +68,7 @@ def insider_trading_detection(trades: DataFrame, markets: DataFrame,
         new_wallet.alias("new_wallet"),
         (1 + late.cast("int") + new_wallet.cast("int")).alias("score"))
     if market_events is not None:
-        cats = bounded_broadcast(
-            market_events.where(F.col("slug").isNotNull()).groupBy("slug")
+        cats = (market_events.where(F.col("slug").isNotNull()).groupBy("slug")
             .agg(F.max_by("category", F.struct("created_at", "id")).alias("category"))
             .withColumnRenamed("slug", "event_slug"))
         out = out.join(cats, "event_slug", "left")
@@ -83,8 +80,7 @@ def arbitrage_gaps(trades: DataFrame, markets: DataFrame,
     """Per market slug and UTC hour: the last traded price of outcome 0 and
     of outcome 1 in that hour; rows where their sum differs from one by more
     than ``tolerance``. Only markets listing two outcomes are considered."""
-    binary = bounded_broadcast(
-        markets.where(F.col("market_slug").isNotNull()
+    binary = (markets.where(F.col("market_slug").isNotNull()
                       & (F.size(F.try_variant_get(F.try_parse_json("outcomes"), "$",
                                                   "array<string>")) == 2))
         .select(F.col("market_slug").alias("slug")).distinct())
@@ -107,7 +103,7 @@ def arbitrage_gaps(trades: DataFrame, markets: DataFrame,
 def market_sentiment(trades: DataFrame, markets: DataFrame) -> DataFrame:
     """Order-flow sentiment per market and outcome: buy and sell value and
     net flow = (buy - sell) / (buy + sell), in [-1, 1]."""
-    names = bounded_broadcast(markets.where(F.col("market_slug").isNotNull())
+    names = (markets.where(F.col("market_slug").isNotNull())
                               .groupBy("market_slug").agg(F.first("question").alias("market_name")))
     v = trade_value()
     flows = (trades.where(F.col("slug").isNotNull() & F.col("size").isNotNull()

@@ -18,10 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.values import exceeds_share, has_value, share_percent, trade_value
-from ..operators.joins import bounded_broadcast
 from ..operators.latest import latest_per_group
-from ..operators.percentile import (DEFAULT_MAX_GROUP_ROWS, approx_percentile,
-                                    exact_percentile)
+from ..operators.percentile import approx_percentile, exact_percentile
 from ..sources.tables import read_markets, read_trades
 
 UTC = dt.timezone.utc
@@ -67,8 +65,7 @@ def valued_trades(trades: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- thresholds
 
-def market_whale_thresholds(trades: DataFrame, percentile: float = DEFAULT_PERCENTILE,
-                            max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def market_whale_thresholds(trades: DataFrame, percentile: float = DEFAULT_PERCENTILE) -> DataFrame:
     """Each market's all-history continuous percentile of trade value.
 
     One row per non-null slug among trades with size and price:
@@ -78,7 +75,6 @@ def market_whale_thresholds(trades: DataFrame, percentile: float = DEFAULT_PERCE
     base = (valued_trades(trades).where(F.col("slug").isNotNull())
             .select("slug", trade_value().alias("value")))
     return exact_percentile(base, ["slug"], "value", percentile,
-                            max_group_rows=max_group_rows,
                             out_col="threshold", count_col="trades")
 
 
@@ -105,7 +101,8 @@ def approx_market_traders(trades: DataFrame, lg_config_k: int = 14) -> DataFrame
     return (trades.where(F.col("slug").isNotNull())
             .groupBy("slug")
             .agg(F.count("*").alias("trades"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg("proxy_wallet", lg_config_k))
+                 # The sketch passes over empty strings, so every wallet gets a character.
+                 F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("w"), "proxy_wallet"), lg_config_k))
                  .alias("traders")))
 
 
@@ -114,7 +111,7 @@ def approx_market_traders(trades: DataFrame, lg_config_k: int = 14) -> DataFrame
 def _markets_by_slug(markets: DataFrame) -> DataFrame:
     m = markets.where(F.col("market_slug").isNotNull()).select(
         F.col("market_slug"), F.col("question").alias("market_name"))
-    return bounded_broadcast(m)
+    return m
 
 
 def whale_trades_against(trades: DataFrame, markets: DataFrame, thresholds: DataFrame,
@@ -142,13 +139,12 @@ def active_slugs(trades: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> Dat
 
 
 def whale_trades(trades: DataFrame, markets: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
-                 percentile: float = DEFAULT_PERCENTILE,
-                 max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+                 percentile: float = DEFAULT_PERCENTILE) -> DataFrame:
     """Whale trades: the threshold uses all history, the range only picks
     which trades are judged. Thresholds are computed only for markets that
     traded in the range (all of their history still counts)."""
-    history = trades.join(bounded_broadcast(active_slugs(trades, start, end)), "slug", "left_semi")
-    thresholds = market_whale_thresholds(history, percentile, max_group_rows)
+    history = trades.join(active_slugs(trades, start, end), "slug", "left_semi")
+    thresholds = market_whale_thresholds(history, percentile)
     return whale_trades_against(trades, markets, thresholds, start, end)
 
 
@@ -197,7 +193,7 @@ def whale_positions(trades: DataFrame, markets: DataFrame, start=DEFAULT_START,
                  .select("proxy_wallet", "slug", "side", "outcome",
                          F.col("volume").alias("user_position_volume")))
     # Markets without positive volume drop out before any division.
-    live = bounded_broadcast(markets.where(F.col("volume_num") > 0).select(
+    live = (markets.where(F.col("volume_num") > 0).select(
         "market_slug", F.col("question").alias("market_name"), "volume_num"))
     judged = (positions.join(live, F.col("slug") == F.col("market_slug"))
               .where(exceeds_share(F.col("user_position_volume"), F.col("volume_num"),
@@ -221,7 +217,7 @@ def whale_positions(trades: DataFrame, markets: DataFrame, start=DEFAULT_START,
 def trades_with_market_names(trades: DataFrame, markets: DataFrame) -> DataFrame:
     """Every trade joined to each markets row holding its slug: the 21
     trade columns plus market_id, market_name and volume_num."""
-    m = bounded_broadcast(markets.where(F.col("market_slug").isNotNull()).select(
+    m = (markets.where(F.col("market_slug").isNotNull()).select(
         "market_slug", "market_id", F.col("question").alias("market_name"), "volume_num"))
     return (trades.join(m, trades["slug"] == m["market_slug"])
             .select(*trades.columns, "market_id", "market_name", "volume_num"))

@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ..operators.joins import bounded_broadcast
 from ..schemas import MARKETS, TRADES, Entity
 
 # Times in the exports carry no zone; they are written two hours ahead of UTC.
@@ -115,7 +114,7 @@ def load_exports(exports: DataFrame, entity: Entity, kind: str,
         for f in entity.fields])
     # One row per export file: broadcast behind a row-count check.
     data = with_fields(recs.where(F.col("record_no") > 1), width).join(
-        bounded_broadcast(positions), "export_id")
+        positions, "export_id")
     data = data.select("export_id", (F.col("record_no") - 1).cast("long").alias("line"),
                        "exported_at", "text", "complete", "_fields", "_width",
                        *[f"_p_{f.column}" for f in entity.fields])

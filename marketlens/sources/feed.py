@@ -9,7 +9,7 @@ position, keeping the element as a VARIANT so it is parsed only once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..schemas import FEED_TARGETS, PAGE_SIZE
 from ..operators.ranking import global_positions
@@ -19,8 +19,14 @@ from .tables import read_feed_pages, read_markets
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``doc`` (the body as VARIANT, NULL if not JSON), ``parsed``
     and ``elements`` (the array of records, NULL when none)."""
-    doc = F.try_parse_json("body")
-    return (pages.withColumn("doc", doc)
+    # The parser ignores what follows the first value. Inside brackets and inside braces,
+    # anything after it breaks the text or shows as a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"doc":'), "body", F.lit("}")))
+    single = F.col("_member").isNotNull() & F.try_variant_get("_listed", "$[1]", "variant").isNull()
+    return (pages.withColumn("_listed", listed).withColumn("_member", member)
+            .withColumn("doc", F.when(single, F.try_variant_get("_listed", "$[0]", "variant")))
+            .drop("_listed", "_member")
             .withColumn("parsed", F.col("doc").isNotNull())
             .withColumn("elements", F.coalesce(
                 F.try_variant_get("doc", "$", "array<variant>"),
@@ -85,27 +91,14 @@ def ranked_by_creation(df: DataFrame, time_col: str = "created_at",
     return global_positions(df, [F.col(time_col).asc(), F.col(id_col).asc()], "rank")
 
 
-# Pages reaching past this many rows are ranked with a distributed sort;
-# nearer ones keep only the leading rows of each partition.
-TAKE_ORDERED_MAX_ROWS = 100_000
-
-
 def page_slice(records: DataFrame, limit: int = PAGE_SIZE, offset: int = 200,
                time_col: str = "created_at", id_col: str = "market_id") -> DataFrame:
     """One page of records in creation order, as a limit/offset request
     returns it, with ``rank`` = 0-based position in that order.
 
-    For a near page, each partition keeps only its first offset + limit rows
-    in order (a bounded top-k), and the small merged head is ranked. A far
-    page uses the distributed ranking, never a single-task sort.
+    Rows are ranked by a distributed sort, so a far page costs no more than a near one.
     """
-    if offset + limit <= TAKE_ORDERED_MAX_ROWS:
-        head = records.orderBy(F.col(time_col).asc(), F.col(id_col).asc()).limit(offset + limit)
-        ranked = head.withColumn(
-            "rank", F.row_number().over(Window.orderBy(F.col(time_col).asc(), F.col(id_col).asc()))
-            .cast("long") - 1)
-    else:
-        ranked = ranked_by_creation(records, time_col, id_col)
+    ranked = ranked_by_creation(records, time_col, id_col)
     return (ranked.where((F.col("rank") >= offset) & (F.col("rank") < offset + limit))
             .select("rank", *records.columns))
 

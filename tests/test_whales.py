@@ -1,43 +1,97 @@
 import datetime as dt
+import math
+import re
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators.percentile import exact_percentile
 from marketlens.plans import whales
 from marketlens.schemas import MARKETS, TRADES
 from marketlens.sources.tables import read_markets, read_trades
 
-from .helpers import assert_same_rows, duck, read_sql
+from .helpers import assert_same_rows, duck
 
 UTC = dt.timezone.utc
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
-def test_whale_trades_matches_sql(spark, data_root, sf):
-    folder = f"{data_root}/{sf}"
-    got = whales.whale_trades_job(spark, folder).collect()
-    want = duck(folder, ["trades", "markets"]).execute(read_sql("whale_trades")).fetchall()
+def _percentile(values, p):
+    values, rank = sorted(values), p * (len(values) - 1)
+    low = math.floor(rank)
+    high = min(low + 1, len(values) - 1)
+    return values[low] + (rank - low) * (values[high] - values[low])
+
+
+def _valued(spark, folder):
+    """Stored trades with size and price, and markets by slug, as plain rows."""
+    trades = [r for r in read_trades(spark, folder).collect() if r.size is not None and r.price is not None]
+    markets = defaultdict(list)
+    for m in read_markets(spark, folder).collect():
+        markets[m.market_slug].append(m)
+    return trades, markets
+
+
+def _reported(trades):
+    start, end = (t.replace(tzinfo=None) for t in (whales.DEFAULT_START, whales.DEFAULT_END))
+    return [t for t in trades if start <= t.trade_time <= end]
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
+def test_whale_trades_match_plain_reading(spark, data_root, sf):
+    trades, markets = _valued(spark, f"{data_root}/{sf}")
+    values = defaultdict(list)
+    for t in trades:
+        values[t.slug].append(float(t.size * t.price))
+    bar = {slug: _percentile(v, 0.9) for slug, v in values.items() if slug is not None}
+    want = [(t.trade_time, t.proxy_wallet, t.side, t.size * t.price, bar[t.slug], m.question, t.slug)
+            for t in _reported(trades) if t.slug is not None and float(t.size * t.price) > bar[t.slug]
+            for m in markets[t.slug]]
+    got = whales.whale_trades_job(spark, f"{data_root}/{sf}").collect()
     assert_same_rows(got, want)
     times = [r.trade_time for r in got]
     assert times == sorted(times, reverse=True)
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
-def test_whale_positions_matches_sql(spark, data_root, sf):
-    folder = f"{data_root}/{sf}"
-    got = whales.whale_positions_job(spark, folder).collect()
-    want = duck(folder, ["trades", "markets"]).execute(read_sql("whale_positions")).fetchall()
-    assert_same_rows(got, want, digits=9)
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("job, percent", [(whales.whale_positions_job, 1), (whales.whale_positions_documented_job, 10)])
+def test_whale_positions_match_plain_reading(spark, data_root, sf, job, percent):
+    trades, markets = _valued(spark, f"{data_root}/{sf}")
+    volumes = Counter()
+    for t in _reported(trades):
+        volumes[t.proxy_wallet, t.slug, t.side, t.outcome] += t.size * t.price
+    got = job(spark, f"{data_root}/{sf}").collect()
+    want = Counter((wallet, m.question, slug, side, outcome, volume.normalize())
+                   for (wallet, slug, side, outcome), volume in volumes.items() if wallet is not None and slug is not None
+                   for m in markets[slug] if (m.volume_num or 0) > 0 and 100 * volume > percent * m.volume_num)
+    assert Counter((r.proxy_wallet, r.market_name, r.market_slug, r.side, r.outcome, r.user_position_volume.normalize())
+                   for r in got) == want
+    for r in got:
+        assert r.position_market_share_percent == pytest.approx(100 * float(r.user_position_volume / r.total_market_volume))
     keys = [(r.position_market_share_percent, r.user_position_volume) for r in got]
     assert keys == sorted(keys, reverse=True)
 
 
-def test_distributed_percentile_equals_builtin(spark, data_root):
-    trades = read_trades(spark, f"{data_root}/sf0.01")
-    a = whales.market_whale_thresholds(trades, max_group_rows=0).collect()
-    b = whales.market_whale_thresholds(trades, max_group_rows=None).collect()
-    assert_same_rows(a, b, digits=9)
+def test_watchlist_sums_up_both_reports(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    values, shares = defaultdict(list), defaultdict(list)
+    for r in whales.whale_trades_job(spark, folder).collect():
+        values[r.proxy_wallet].append(r.trade_value)
+    for r in whales.whale_positions_job(spark, folder).collect():
+        shares[r.proxy_wallet].append(r.position_market_share_percent)
+    want = [(w, len(values[w]), len(shares[w]), max(values[w], default=None), max(shares[w], default=None))
+            for w in {*values, *shares} - {None}]
+    assert_same_rows(whales.whale_wallet_watchlist_job(spark, folder).collect(), want)
+
+
+@pytest.mark.parametrize("p", [0.0, 0.37, 0.9, 1.0])
+def test_percentiles_of_large_and_repetitive_groups_equal_the_builtin(spark, p):
+    df = spark.range(60_000).select(
+        F.when(F.col("id") % 3 == 0, "flat").when(F.col("id") % 3 == 1, "spread").when(F.col("id") % 50 == 2, "small").alias("g"),
+        F.when(F.col("id") % 3 == 0, F.least(F.col("id") % 40, F.lit(3))).otherwise(F.xxhash64("id") % 100_000).alias("v"))
+    got = exact_percentile(df, ["g"], "v", p).collect()
+    assert_same_rows(got, df.groupBy("g").agg(F.count("*"), F.percentile("v", F.lit(p))).collect(), digits=5)
 
 
 def _trade(wallet, slug, size, price, t, side="BUY", outcome="Yes", name=None, pseudonym=None,
@@ -66,13 +120,12 @@ def _df(spark, entity, rows):
 T0 = dt.datetime(2025, 11, 10, tzinfo=UTC)
 
 
-@pytest.mark.parametrize("max_group_rows", [None, 0])
-def test_threshold_interpolates(spark, max_group_rows):
+def test_threshold_interpolates(spark):
     rows = [_trade("w", "ten", v, 1, T0) for v in range(1, 11)]
     rows += [_trade("w", "eleven", v, 1, T0) for v in range(1, 12)]
     rows += [_trade("w", "one", 5, 1, T0), _trade("w", "flat", 3, 1, T0), _trade("w", "flat", 3, 1, T0)]
     got = {r.slug: (r.trades, r.threshold) for r in whales.market_whale_thresholds(
-        _df(spark, TRADES, rows), max_group_rows=max_group_rows).collect()}
+        _df(spark, TRADES, rows)).collect()}
     assert got["ten"][0] == 10 and abs(got["ten"][1] - 9.1) < 1e-12
     assert got["eleven"] == (11, 10.0)
     assert got["one"] == (1, 5.0) and got["flat"] == (2, 3.0)
@@ -94,32 +147,26 @@ def test_whale_trades_edges(spark):
 
 
 def test_whale_trades_range_is_inclusive(spark):
-    start, end = whales.DEFAULT_START, whales.DEFAULT_END
-    rows = [_trade("w", "m", 1, 1, start) for _ in range(8)]
-    rows += [_trade("a", "m", 50, 1, start), _trade("b", "m", 60, 1, end)]
+    start, end, second = whales.DEFAULT_START, whales.DEFAULT_END, dt.timedelta(seconds=1)
+    rows = [_trade("w", "m", 1, 1, start) for _ in range(96)]
+    rows += [_trade(w, "m", 50, 1, t) for w, t in
+             (("first", start), ("last", end), ("early", start - second), ("late", end + second))]
     got = whales.whale_trades(_df(spark, TRADES, rows), _df(spark, MARKETS, [_market("m", "M?", 1)])).collect()
-    assert sorted(r.proxy_wallet for r in got) == ["b"] or sorted(r.proxy_wallet for r in got) == ["a", "b"]
-    assert "b" in {r.proxy_wallet for r in got}
+    assert [r.proxy_wallet for r in got] == ["last", "first"]
 
 
-def test_whale_positions_documented_example(spark):
+def test_whale_positions_by_share(spark):
     t = dt.datetime(2025, 11, 15, tzinfo=UTC)
-    # Names and amounts are made up for the test, one trade per position at price 0.5.
-    rows = [
-        _trade("0x123", "rain-market", 2400, 0.5, t, "BUY", "Yes", "Bob", "CryptoBob"),
-        _trade("0x123", "btc-price", 300000, 0.5, t, "BUY", "Up", "Bob", "CryptoBob"),
-        _trade("0x456", "btc-price", 100000, 0.5, t, "BUY", "Up", "Alice", "TraderAlice"),
-        _trade("0x123", "btc-price", 50000, 0.5, t, "SELL", "Up", "Bob", "CryptoBob"),
-    ]
-    markets = [_market("rain-market", "Will it rain?", 2000), _market("btc-price", "Bitcoin up?", 500000)]
-    trades_df, markets_df = _df(spark, TRADES, rows), _df(spark, MARKETS, markets)
-    at10 = whales.whale_positions(trades_df, markets_df, min_share_percent=10.0).collect()
-    assert [(r.proxy_wallet, r.market_slug, r.side, r.position_market_share_percent) for r in at10] == [
-        ("0x123", "rain-market", "BUY", 60.0), ("0x123", "btc-price", "BUY", 30.0)]
-    at1 = whales.whale_positions(trades_df, markets_df, min_share_percent=1.0).collect()
-    assert [(r.proxy_wallet, r.side, r.position_market_share_percent) for r in at1] == [
-        ("0x123", "BUY", 60.0), ("0x123", "BUY", 30.0), ("0x456", "BUY", 10.0), ("0x123", "SELL", 5.0)]
-    assert at1[0].name == "Bob" and at1[2].pseudonym == "TraderAlice"
+    # Made-up wallets and amounts: shares of 44, 12 and 3 percent, and one below a percent.
+    rows = [_trade("w1", "harbour", 550, 0.8, t, "BUY", "Yes", "Ines", "tide"),
+            _trade("w2", "harbour", 400, 0.3, t, "SELL", "No", "Omar", "dune"),
+            _trade("w1", "glacier", 1000, 0.21, t, "BUY", "No", "Ines", "tide"),
+            _trade("w2", "glacier", 10, 0.5, t, "BUY", "Yes", "Omar", "dune")]
+    trades, markets = _df(spark, TRADES, rows), _df(spark, MARKETS, [_market("harbour", "H?", 1000), _market("glacier", "G?", 7000)])
+    at = {p: [(r.proxy_wallet, r.name, r.pseudonym, r.side, round(r.position_market_share_percent, 9))
+              for r in whales.whale_positions(trades, markets, min_share_percent=float(p)).collect()] for p in (1, 10)}
+    assert at[1] == [("w1", "Ines", "tide", "BUY", 44.0), ("w2", "Omar", "dune", "SELL", 12.0), ("w1", "Ines", "tide", "BUY", 3.0)]
+    assert at[10] == at[1][:2]
 
 
 def test_share_boundary_is_exact(spark):
@@ -158,7 +205,6 @@ def test_approx_thresholds_within_rank_error(spark, data_root):
     by_slug = {}
     for r in values:
         by_slug.setdefault(r.slug, []).append(r.v)
-    import math
     for slug, vs in by_slug.items():
         vs.sort()
         n = len(vs)
@@ -193,7 +239,7 @@ def test_partitioned_store_prunes_dates_and_agrees(spark, data_root, scratch):
     stored = store.read_trades_partitioned()
     positions = whales.wallet_positions(stored)
     plan = positions._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(trade_date" in plan or "trade_date" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*trade_date[^\]]* >= ", plan)
     assert_same_rows(positions.collect(), whales.wallet_positions(read_trades(spark, folder)).collect())
     markets = read_markets(spark, folder)
     assert_same_rows(whales.whale_trades(stored, markets).collect(),
@@ -201,7 +247,6 @@ def test_partitioned_store_prunes_dates_and_agrees(spark, data_root, scratch):
 
 
 def test_approx_whale_trades_core_and_grey_zone(spark, data_root):
-    import math
     folder = f"{data_root}/sf0.01"
     trades, markets = read_trades(spark, folder), read_markets(spark, folder)
     approx = whales.approx_whale_trades(trades, markets).collect()
