@@ -1,16 +1,19 @@
 """Keyed merge of new record versions into a stored table (an upsert).
 
 Row-at-a-time ``INSERT ... ON CONFLICT DO UPDATE`` restated as one set
-operation. Versions of a conflict key are the stored row first (if any),
+operation. Versions of a conflict key are the row stored at first (if any),
 then each accepted record in ``(page_seq, pos)`` order. The merged row takes
 the entity's update columns from the last version and every other column
 from the first; where the entity stamps an update time, a key with more
 than one version gets the fetch time of its last version.
 
+Merged rows remember the places of their first and last version, so records
+may arrive in any order and any number of times: the result is that of one
+merge of all of them.
+
 Only stored rows whose key received a record take part in the shuffle: a
 left-semi join against the batch keys selects them, and all other stored
-rows pass through untouched. The result does not depend on how records are
-split into batches, and replaying the same records changes nothing.
+rows pass through untouched.
 """
 
 from __future__ import annotations
@@ -23,13 +26,16 @@ from ..schemas import Entity
 from ..session import apply_plan_conf
 
 SRC_STORED, SRC_RECORD = 0, 1
+# Where a merged row's first and last version came from; null for rows stored before any merge.
+PLACE = "struct<page_seq:bigint,pos:int,fetched_at:timestamp>"
+PLACE_COLUMNS = ("_first_place", "_last_place")
 
 
 @dataclass
 class FoldResult:
     merged: DataFrame       # the whole merged table, entity columns
-    touched: DataFrame      # one row per key that got a record: merged columns + action, records, old_*
-    passthrough: DataFrame  # stored rows no record touched, unchanged
+    touched: DataFrame      # one row per key that got a record: merged columns, version places, action, records, old_*
+    passthrough: DataFrame  # stored rows no record touched, unchanged, with version places
 
 
 def _all_not_null(cols) -> Column:
@@ -39,34 +45,44 @@ def _all_not_null(cols) -> Column:
     return cond
 
 
+def with_places(stored: DataFrame) -> DataFrame:
+    """Stored rows with the places of their versions, null where unknown."""
+    return stored.select("*", *[F.lit(None).cast(PLACE).alias(c) for c in PLACE_COLUMNS if c not in stored.columns])
+
+
 def keyed_fold(stored: DataFrame, batch: DataFrame, entity: Entity) -> FoldResult:
     """Merge ``batch`` (accepted records with page_seq, pos, fetched_at and
-    the entity columns) into ``stored`` (the entity columns)."""
+    the entity columns) into ``stored`` (the entity columns and, after earlier
+    merges, the places of their versions)."""
     apply_plan_conf(stored.sparkSession)
     key = list(entity.key)
     update = list(entity.update)
     stamp = entity.stamp
     frozen = [c for c in entity.columns if c not in key and c not in update]
     cols = entity.columns
+    stored_cols = [*cols, *PLACE_COLUMNS]
+    stored = with_places(stored)
 
     keyed = stored.where(_all_not_null(key))
     unkeyed = stored.where(~_all_not_null(key))  # never conflicts; passes through as is
     batch_keys = batch.select(*key).distinct()
-    hit = keyed.join(batch_keys, key, "left_semi").select(*cols)
-    miss = keyed.join(batch_keys, key, "left_anti").select(*cols)
-
-    versions = (hit.select(*cols, F.lit(SRC_STORED).alias("_src"),
-                           F.lit(None).cast("long").alias("page_seq"),
-                           F.lit(None).cast("int").alias("pos"),
-                           F.lit(None).cast("timestamp").alias("fetched_at"))
-                .unionByName(batch.select(*cols, F.lit(SRC_RECORD).alias("_src"),
-                                          "page_seq", "pos", "fetched_at")))
-    order = F.struct("_src", "page_seq", "pos")
+    hit = keyed.join(batch_keys, key, "left_semi").select(*stored_cols)
+    miss = keyed.join(batch_keys, key, "left_anti").select(*stored_cols)
+
+    place = F.struct("page_seq", "pos", "fetched_at").cast(PLACE)
+    before_all = F.struct(F.lit(-1).alias("page_seq"), F.lit(-1).alias("pos"), F.lit(None).alias("fetched_at")).cast(PLACE)
+    versions = (hit.select(*cols, *[F.coalesce(c, before_all).alias(c) for c in PLACE_COLUMNS],
+                           F.lit(SRC_STORED).alias("_src"), F.xxhash64(*cols).alias("_tie"))
+                .unionByName(batch.select(*cols, *[place.alias(c) for c in PLACE_COLUMNS],
+                                          F.lit(SRC_RECORD).alias("_src"), F.lit(0).cast("long").alias("_tie"))))
+    # Stored rows that repeat a key tie; their content decides.
+    first, last = (F.struct(c, "_tie") for c in PLACE_COLUMNS)
+    stored_first = F.when(F.col("_src") == SRC_STORED, first)
     grouped = versions.groupBy(*key).agg(
-        F.min_by(F.struct(*frozen), order).alias("_first"),
-        F.min_by(F.struct(*update), order).alias("_first_upd"),
-        F.max_by(F.struct(*update, "fetched_at"), order).alias("_last"),
-        F.count("*").alias("_versions"),
+        F.min_by(F.struct(*frozen), first).alias("_first"),
+        F.min_by(F.struct(*update), stored_first).alias("_old"),
+        F.max_by(F.struct(*update), last).alias("_last"),
+        F.min("_first_place").alias("_first_place"), F.max("_last_place").alias("_last_place"),
         F.sum("_src").cast("long").alias("records"),
         F.min("_src").alias("_min_src"))
 
@@ -74,17 +90,15 @@ def keyed_fold(stored: DataFrame, batch: DataFrame, entity: Entity) -> FoldResul
     out.update({c: F.col(f"_first.{c}") for c in frozen})
     out.update({c: F.col(f"_last.{c}") for c in update})
     if stamp:
-        out[stamp] = (F.when(F.col("_versions") > 1, F.col("_last.fetched_at"))
+        out[stamp] = (F.when(F.col("_first_place") != F.col("_last_place"), F.col("_last_place.fetched_at"))
                       .otherwise(F.col(f"_first.{stamp}")))
+    was_stored = F.col("_min_src") == SRC_STORED
     touched = grouped.select(
-        *[out[c].alias(c) for c in cols],
-        F.when(F.col("_min_src") == SRC_STORED, F.lit("updated")).otherwise(F.lit("inserted"))
-        .alias("action"),
-        "records",
-        *[F.when(F.col("_min_src") == SRC_STORED, F.col(f"_first_upd.{c}")).alias(f"old_{c}")
-          for c in update])
-    passthrough = miss.unionByName(unkeyed.select(*cols))
-    merged = passthrough.unionByName(touched.select(*cols))
+        *[out[c].alias(c) for c in cols], *PLACE_COLUMNS,
+        F.when(was_stored, F.lit("updated")).otherwise(F.lit("inserted")).alias("action"),
+        "records", *[F.when(was_stored, F.col(f"_old.{c}")).alias(f"old_{c}") for c in update])
+    passthrough = miss.unionByName(unkeyed.select(*stored_cols))
+    merged = passthrough.select(*cols).unionByName(touched.select(*cols))
     return FoldResult(merged=merged, touched=touched, passthrough=passthrough)
 
 

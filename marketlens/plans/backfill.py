@@ -66,13 +66,12 @@ def load_market_exports_job(spark: SparkSession, folder: str) -> DataFrame:
     return load.rows.select("export_id", "line", *MARKETS.columns)
 
 
-def _commit_backfill(store, entity, merged, rejects, dates=None) -> DataFrame:
+def _commit_backfill(store, entity, merged, rejects) -> DataFrame:
     """Stage merged rows and rejects, then commit them."""
     run = store.new_run()
-    staged_rejects = store.stage(run, EXPORT_REJECTS, rejects)
-    staged = store.stage(run, entity.name, merged)
-    store.commit(entity.name, staged, dates)
-    store.commit(EXPORT_REJECTS, staged_rejects)
+    store.stage(run, EXPORT_REJECTS, rejects)
+    store.stage(run, entity.name, merged)
+    store.commit(run, [entity.name, EXPORT_REJECTS])
     return store.read(entity.name)
 
 
@@ -84,7 +83,7 @@ def merge_trade_exports_job(spark: SparkSession, folder: str) -> DataFrame:
     load = load_trade_exports(read_csv_exports(spark, folder))
     dates = [r[0] for r in load.rows.select(trade_date().alias("d")).distinct().collect()]
     merged = merge_trade_exports(store.read_trade_dates(dates), load)
-    return _commit_backfill(store, TRADES, merged, load.rejects, dates)
+    return _commit_backfill(store, TRADES, merged, load.rejects)
 
 
 def merge_market_exports_job(spark: SparkSession, folder: str) -> DataFrame:

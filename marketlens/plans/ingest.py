@@ -166,21 +166,18 @@ def merge_into_store(store: TableStore, run: str, entity: Entity, batch_rows: Da
     """Fold accepted rows into the store's table and stage the result.
 
     Trades are merged only against the stored UTC dates the batch touches;
-    other dates are neither read nor rewritten. Returns ``(staged merged
-    rows, staged affected keys, touched dates or None)``.
+    other dates are neither read nor rewritten. Returns the staged affected keys.
     """
-    dates = None
     if entity is TRADES:
         dates = [r[0] for r in batch_rows.select(trade_date().alias("d")).distinct().collect()]
-        stored = store.read_trade_dates(dates)
+        stored = store.read_trade_dates(dates, places=True)
     else:
-        stored = store.read(entity.name)
+        stored = store.read(entity.name, places=True)
     fold = keyed_fold(stored, batch_rows, entity)
     # Stage the merged keys once; the merged table reuses them.
     touched = store.stage(run, f"touched_{entity.name}", fold.touched)
-    merged = store.stage(run, entity.name,
-                         fold.passthrough.unionByName(touched.select(*entity.columns)))
-    return merged, touched, dates
+    store.stage(run, entity.name, fold.passthrough.unionByName(touched.select(*fold.passthrough.columns)))
+    return touched
 
 
 def ingest_pages(store: TableStore, pages: DataFrame,
@@ -196,23 +193,20 @@ def ingest_pages(store: TableStore, pages: DataFrame,
     feeds = [e.feed for e in entities]
     pages = pages.where(F.col("entity").isin(*feeds) | ~F.col("entity").isin(*KNOWN_FEEDS))
     batch = FeedBatch(pages, entities=entities)
-    staged, affected, dates_by = {}, {}, {}
+    affected = {}
     for e in entities:
         batch.pin(e, store.stage(run, f"normalized_{e.name}", batch.normalized(e)))
-        staged[e.name], affected[e.name], dates_by[e.name] = merge_into_store(
-            store, run, e, batch.accepted(e))
+        affected[e.name] = merge_into_store(store, run, e, batch.accepted(e))
 
     # Rejects: replace any earlier rejects of the same pages, keep the rest.
     new_rejects = batch.rejects()
     if store.exists(REJECTS):
         old = store.read(REJECTS).join(pages.select("page_seq"), "page_seq", "left_anti")
         new_rejects = old.select(*REJECT_COLUMNS).unionByName(new_rejects)
-    staged_rejects = store.stage(run, REJECTS, new_rejects)
+    store.stage(run, REJECTS, new_rejects)
 
     counts = store.stage(run, "ingest_counts", _feed_counts(batch, affected))
-    for e in entities:
-        store.commit(e.name, staged[e.name], dates_by[e.name])
-    store.commit(REJECTS, staged_rejects)
+    store.commit(run, [*(e.name for e in entities), REJECTS])
     return counts
 
 

@@ -22,10 +22,9 @@ def refresh_whale_reports(store, pages: DataFrame) -> DataFrame:
     ingest_pages(store, pages.where(F.col("entity").isin("trades", "markets")), entities)
     trades, markets = store.read_trades_partitioned(), store.read("markets")
     run = store.new_run()
-    wt = store.stage(run, "whale_trades", whales.whale_trades(trades, markets))
-    wp = store.stage(run, "whale_positions", whales.whale_positions(trades, markets))
-    store.commit("whale_trades", wt)
-    store.commit("whale_positions", wp)
+    store.stage(run, "whale_trades", whales.whale_trades(trades, markets))
+    store.stage(run, "whale_positions", whales.whale_positions(trades, markets))
+    store.commit(run, ["whale_trades", "whale_positions"])
     wt, wp = store.read("whale_trades"), store.read("whale_positions")
     value = "decimal(38,12)"
     return (wt.select(F.lit("trades").alias("report"), "proxy_wallet", "market_slug", "side",

@@ -6,9 +6,12 @@ Layout under ``root``:
   ``trade_time``), so a merge rewrites only the dates it touched;
 * ``markets/``, ``market_events/``, ``tags/``: Parquet;
 * ``rejects/``: records and pages that could not be loaded;
-* ``_staging/<run>/``: a run's merged rows, written before any table
-  changes. A run that fails before its commit leaves the tables intact,
-  and a failed commit can be repeated from the staged rows.
+* ``_staging/<run>/``: a run's merged rows, written before any table changes;
+* ``_commits/<run>``: written once all of a run's rows are staged, it lists the
+  tables they replace; ``<run>.done`` follows when all have been replaced.
+
+A run that fails before its commit record leaves the tables as they were. One
+that fails later is finished from its staged rows when the store is next opened.
 
 Writers are assumed to be one at a time; this is not a table format.
 """
@@ -18,9 +21,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql.types import DateType, StructType
 
 from ..functions.times import utc_date
+from ..operators.fold import PLACE_COLUMNS, with_places
 from ..schemas import ENTITIES
 
 PARTITION_COL = "trade_date"
@@ -36,32 +40,48 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._finish_commits()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _file(self, path: str):
+        """A Hadoop path and its file system, so that any storage Spark writes to will do."""
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return found, found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        path, files = self._file(self.path(name))
+        return files.exists(path)
+
+    def _scan(self, name: str, path: str) -> DataFrame:
+        entity = ENTITIES.get(name)
+        if entity is None:
+            return self.spark.read.parquet(path)
+        # Files from before a merge lack the version places, so the schema is given.
+        schema = StructType(with_places(self.spark.createDataFrame([], entity.schema)).schema.fields)
+        if name == "trades":
+            schema = schema.add(PARTITION_COL, DateType())
+        return self.spark.read.schema(schema).parquet(path)
 
-    def read(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
+    def read(self, name: str, places: bool = False) -> DataFrame:
+        """A stored table; with ``places``, also where its rows' versions came from."""
+        df = self._scan(name, self.path(name))
         entity = ENTITIES.get(name)
-        return df.select(*entity.columns) if entity else df
+        return df.select(*entity.columns, *(PLACE_COLUMNS if places else ())) if entity else df
 
     def read_trades_partitioned(self) -> DataFrame:
         """Stored trades with their ``trade_date`` partition column, so
         time-range reports can prune date partitions."""
-        return self.spark.read.parquet(self.path("trades")).select(
-            *ENTITIES["trades"].columns, PARTITION_COL)
+        return self._scan("trades", self.path("trades")).select(*ENTITIES["trades"].columns, PARTITION_COL)
 
-    def read_trade_dates(self, dates: list) -> DataFrame:
-        """Stored trades of the given UTC dates only (partition pruning)."""
-        df = self.spark.read.parquet(self.path("trades"))
-        return df.where(F.col(PARTITION_COL).isin(dates)).select(*ENTITIES["trades"].columns)
+    def read_trade_dates(self, dates: list, places: bool = False) -> DataFrame:
+        """Stored trades of the given UTC dates only (partition pruning); None stands for no date."""
+        wanted = F.col(PARTITION_COL).isin([d for d in dates if d is not None])
+        if None in dates:
+            wanted = wanted | F.col(PARTITION_COL).isNull()
+        return self._scan("trades", self.path("trades")).where(wanted).select(
+            *ENTITIES["trades"].columns, *(PLACE_COLUMNS if places else ()))
 
     def seed(self, tables: dict[str, DataFrame]) -> None:
         """Initial load of tables that do not exist yet."""
@@ -72,21 +92,54 @@ class TableStore:
     def new_run(self) -> str:
         return uuid.uuid4().hex[:12]
 
+    def _staged(self, run: str, name: str) -> str:
+        return f"{self.root}/_staging/{run}/{name}"
+
     def stage(self, run: str, name: str, df: DataFrame) -> DataFrame:
         """Write a run's rows for ``name`` to staging and read them back."""
-        path = f"{self.root}/_staging/{run}/{name}"
-        self._write(name, df, path)
-        return self.spark.read.parquet(path)
-
-    def commit(self, name: str, staged: DataFrame, dates: list | None = None) -> None:
-        """Replace a table's content with staged rows. For trades only the
-        staged dates are replaced (dynamic partition overwrite)."""
-        if name == "trades":
-            if dates is not None and not dates:
-                return
-            _write_by_date(staged, self.path(name))
-        else:
-            staged.write.mode("overwrite").parquet(self.path(name))
+        self._write(name, df, self._staged(run, name))
+        return self.spark.read.schema(df.schema).parquet(self._staged(run, name))
+
+    def commit(self, run: str, names: list[str]) -> None:
+        """Replace the named tables' content with the run's staged rows, all or
+        none of them. For trades only the staged dates are replaced."""
+        record, files = self._file(f"{self.root}/_commits/{run}")
+        draft, _ = self._file(f"{self.root}/_commits/_{run}")
+        self._note(draft, files, "\n".join(names))
+        if not files.rename(draft, record):
+            raise IOError(f"can't record the commit of run {run}")
+        self._apply(run, names)
+
+    def _note(self, path, files, text: str) -> None:
+        out = files.create(path)
+        try:
+            out.write(bytearray(text, "utf-8"))
+        finally:
+            out.close()
+
+    def _apply(self, run: str, names: list[str]) -> None:
+        for name in names:
+            # An empty table of trades has no dates to replace, and no files.
+            staged = self._scan(name, self._staged(run, name))
+            writer = staged.write.mode("overwrite")
+            if name == "trades":  # staged by date already
+                writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COL)
+            else:
+                writer = writer.option("partitionOverwriteMode", "static")
+            writer.parquet(self.path(name))
+        done, files = self._file(f"{self.root}/_commits/{run}.done")
+        self._note(done, files, "")
+
+    def _finish_commits(self) -> None:
+        """Apply commits that an earlier writer recorded but didn't finish."""
+        folder, files = self._file(f"{self.root}/_commits")
+        if not files.exists(folder):
+            return
+        found = sorted((f.getModificationTime(), f.getPath().getName()) for f in files.listStatus(folder))
+        names = {name for _, name in found}
+        for _, run in found:
+            if not run.startswith("_") and not run.endswith(".done") and f"{run}.done" not in names:
+                self._apply(run, [r.value for r in self.spark.read.text(f"{self.root}/_commits/{run}").collect()])
 
     def _write(self, name: str, df: DataFrame, path: str) -> None:
         if name == "trades":

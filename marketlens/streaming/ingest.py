@@ -82,8 +82,8 @@ def start_ingest_counts(store: TableStore, pages: DataFrame, checkpoint: str,
             counts = (old.drop("epoch_id").unionByName(counts)
                       .groupBy("entity").agg(*[F.sum(c).cast("long").alias(c) for c in _COUNT_COLS]))
         run = store.new_run()
-        staged = store.stage(run, COUNT_TOTALS, counts.withColumn("epoch_id", F.lit(epoch_id)))
-        store.commit(COUNT_TOTALS, staged)
+        store.stage(run, COUNT_TOTALS, counts.withColumn("epoch_id", F.lit(epoch_id)))
+        store.commit(run, [COUNT_TOTALS])
 
     return _run(pages, handle, checkpoint, available_now)
 

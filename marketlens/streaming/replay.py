@@ -64,7 +64,8 @@ def start_record_versions(store: TableStore, pages: DataFrame, checkpoint: str,
     stored snapshot of it (complete output, so replays are harmless)."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
         run = store.new_run()
-        store.commit(STATE_TABLE, store.stage(run, STATE_TABLE, batch))
+        store.stage(run, STATE_TABLE, batch)
+        store.commit(run, [STATE_TABLE])
 
     writer = (record_versions(pages).writeStream.outputMode("complete")
               .foreachBatch(handle).option("checkpointLocation", checkpoint))

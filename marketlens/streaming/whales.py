@@ -34,13 +34,13 @@ WHALE_POSITIONS = "whale_positions"
 MARKER = "whale_stream_marker"
 
 
-def _replace(store: TableStore, run: str, name: str, fresh: DataFrame, key: str,
-             touched: DataFrame) -> None:
-    """Stored report rows whose ``key`` was touched are replaced by ``fresh``."""
+def _stage_replaced(store: TableStore, run: str, name: str, fresh: DataFrame, key: str,
+                    touched: DataFrame) -> None:
+    """Stage a report in which rows whose ``key`` was touched are replaced by ``fresh``."""
     if store.exists(name):
         kept = store.read(name).join(touched.withColumnRenamed("_k", key), key, "left_anti")
         fresh = kept.select(*fresh.columns).unionByName(fresh)
-    store.commit(name, store.stage(run, name, fresh))
+    store.stage(run, name, fresh)
 
 
 def start_whale_reports(store: TableStore, trades: DataFrame, markets: DataFrame,
@@ -69,15 +69,16 @@ def start_whale_reports(store: TableStore, trades: DataFrame, markets: DataFrame
 
         of_slugs = log.join(slugs.withColumnRenamed("_k", "slug"), "slug", "left_semi")
         fresh_trades = whales.whale_trades(of_slugs, markets, start, end, percentile)
-        _replace(store, run, WHALE_TRADES, fresh_trades, "market_slug", slugs)
+        _stage_replaced(store, run, WHALE_TRADES, fresh_trades, "market_slug", slugs)
 
         of_wallets = log.join(wallets.withColumnRenamed("_k", "proxy_wallet"), "proxy_wallet",
                               "left_semi")
         fresh_positions = whales.whale_positions(of_wallets, markets, start, end, min_share_percent)
-        _replace(store, run, WHALE_POSITIONS, fresh_positions, "proxy_wallet", wallets)
+        _stage_replaced(store, run, WHALE_POSITIONS, fresh_positions, "proxy_wallet", wallets)
 
         marker = spark.range(1).select(F.lit(epoch_id).cast("long").alias("epoch_id"))
-        store.commit(MARKER, store.stage(run, MARKER, marker))
+        store.stage(run, MARKER, marker)
+        store.commit(run, [WHALE_TRADES, WHALE_POSITIONS, MARKER])
 
     writer = trades.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else \
