@@ -1,24 +1,20 @@
-"""The network of market slugs linked through the events they trade under.
-
-Trades name both a market slug and its event slug, which gives a bipartite
-graph of markets and events. Connected components of that graph are found
-by min-label propagation with DataFrame joins and aggregations: each round,
-an event takes the smallest label of its markets and a market the smallest
-label of its events, until no label changes. Edges are only the distinct
-(event, market) pairs, never pairs of markets, so no group is expanded
-into all its pairs; each round's labels are checkpointed to cut lineage.
+"""Networks of markets and events.
+
+Both networks are connected components over an edge table: markets hang
+together through the events they belong to, events also through parents and
+sub-events. Edges lead from each event to its markets, never between pairs of
+markets, so no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ..session import reliable_checkpoint
-from ..sources.tables import read_trades
+from ..operators.components import connected_components
+from ..sources.tables import read_market_events, read_markets, read_table, read_trades
 
-# A component's diameter bounds the rounds; this only stops a runaway loop
-# and raises instead of returning partial labels.
-MAX_ROUNDS = 1000
+# Kinds of nodes in one graph; market slugs sort first and name the networks.
+MARKET, EVENT = "0", "1"
 
 
 def slug_edges(trades: DataFrame) -> DataFrame:
@@ -29,24 +25,9 @@ def slug_edges(trades: DataFrame) -> DataFrame:
 
 def connected_labels(edges: DataFrame) -> DataFrame:
     """Per market slug: ``network_id``, the smallest slug of its component."""
-    pairs = reliable_checkpoint(edges.select("event_slug", "slug"))
-    labels = reliable_checkpoint(pairs.select("slug").distinct()
-                                 .withColumn("network_id", F.col("slug")))
-    for _ in range(MAX_ROUNDS):
-        by_event = (pairs.join(labels, "slug").groupBy("event_slug")
-                    .agg(F.min("network_id").alias("event_label")))
-        proposed = (pairs.join(by_event, "event_slug").groupBy("slug")
-                    .agg(F.min("event_label").alias("proposed")))
-        new = (labels.join(proposed, "slug", "left")
-               .select("slug", F.least("network_id", F.coalesce("proposed", "network_id"))
-                       .alias("network_id"), (F.col("proposed") < F.col("network_id"))
-                       .alias("_changed")))
-        new = reliable_checkpoint(new)
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if not changed:
-            return labels
-    raise RuntimeError("slug network labels did not converge")
+    nodes = edges.select(F.concat(F.lit(EVENT), "event_slug").alias("a"), F.concat(F.lit(MARKET), "slug").alias("b"))
+    return (connected_components(nodes).where(F.startswith("node", F.lit(MARKET)))
+            .select(F.substr("node", F.lit(2)).alias("slug"), F.substr("component", F.lit(2)).alias("network_id")))
 
 
 def slug_network(trades: DataFrame) -> DataFrame:
@@ -63,5 +44,45 @@ def slug_network(trades: DataFrame) -> DataFrame:
                     F.col("trades").cast("long")))
 
 
+def _strings(json_array: str) -> Column:
+    """The strings in a JSON array held as text; null if it is no array."""
+    members = F.try_variant_get(F.try_parse_json(json_array), "$", "array<variant>")
+    return F.transform(F.filter(members, lambda m: F.schema_of_variant(m) == "STRING"),
+                       lambda m: F.try_variant_get(m, "$", "string"))
+
+
+def event_families(market_events: DataFrame, event_markets: DataFrame, markets: DataFrame, trades: DataFrame) -> DataFrame:
+    """Events connected through parents, sub-events and shared markets, with
+    each family's size, untraded markets and latest volume."""
+    ids = market_events.select("id").distinct()
+    known = event_markets.join(ids, F.col("event_id") == F.col("id"), "left_semi").select("event_id", "market_id").distinct()
+    parents = market_events.select("id", F.col("parent_event").alias("other")).join(
+        ids.withColumnRenamed("id", "other"), "other", "left_semi")
+    children = (market_events.select("id", F.explode(_strings("sub_events")).alias("slug"))
+                .join(market_events.select("slug", F.col("id").alias("other")), "slug"))
+    first = known.groupBy("market_id").agg(F.min("event_id").alias("other"))
+    shared = known.join(first, "market_id").select(F.col("event_id").alias("id"), "other")
+    links = (parents.select("id", "other").union(children.select("id", "other")).union(shared)
+             .union(ids.select("id", F.col("id").alias("other"))).distinct())
+    families = connected_components(links).select(F.col("node").alias("event_id"), F.col("component").alias("family_id"))
+
+    latest = market_events.groupBy(F.col("id").alias("event_id")).agg(F.max_by("volume", "created_at").alias("volume"))
+    sizes = families.join(latest, "event_id").groupBy("family_id").agg(
+        F.count("*").alias("events"), F.sum(F.coalesce("volume", F.lit(0))).cast("decimal(34,6)").alias("volume"))
+    traded = (markets.join(trades.select("condition_id").distinct(), "condition_id", "left_semi")
+              .select("market_id", F.lit(1).alias("traded")).distinct())
+    listed = (known.join(families, "event_id").select("family_id", "market_id").distinct().join(traded, "market_id", "left")
+              .groupBy("family_id").agg(F.count("*").alias("markets"), F.count_if(F.col("traded").isNull()).alias("untraded_markets")))
+    none = F.lit(0).cast("long")
+    return sizes.join(listed, "family_id", "left").select(
+        "family_id", "events", F.coalesce("markets", none).alias("markets"),
+        F.coalesce("untraded_markets", none).alias("untraded_markets"), "volume")
+
+
 def slug_network_job(spark: SparkSession, folder: str) -> DataFrame:
     return slug_network(read_trades(spark, folder))
+
+
+def event_families_job(spark: SparkSession, folder: str) -> DataFrame:
+    return event_families(read_market_events(spark, folder), read_table(spark, folder, "event_markets"),
+                          read_markets(spark, folder), read_trades(spark, folder))

@@ -7,8 +7,7 @@ it applies, built from the same tables and operators as the reports:
   before a market's scheduled end, weighted by how new the wallet is;
 * ``arbitrage_gaps``: hours in which the latest prices of a binary
   market's two outcomes do not sum to one;
-* ``market_sentiment``: order-flow sentiment per market and outcome (net
-  buying against selling), a proxy in the absence of social-media posts.
+* ``market_order_flow``: net buying against selling per market and outcome.
 """
 
 from __future__ import annotations
@@ -36,14 +35,15 @@ def insider_trading_detection(trades: DataFrame, markets: DataFrame,
                               percentile: float = whales.DEFAULT_PERCENTILE) -> DataFrame:
     """Buys above their market's whale threshold at a long-shot price.
 
-    Flags per trade: ``late`` (within LATE_WINDOW_HOURS before the market's
+    Only trades with at least one flag are returned: ``late`` (within LATE_WINDOW_HOURS before the market's
     end date) and ``new_wallet`` (the wallet's first trade is at most
     NEW_WALLET_DAYS earlier). score = 1 + late + new_wallet; the event's
     category, when known, is attached for review.
     """
     thresholds = whales.market_whale_thresholds(trades, percentile)
     wallets = (trades.where(F.col("proxy_wallet").isNotNull()).groupBy("proxy_wallet")
-               .agg(F.min("trade_time").alias("first_trade_time"),
+               # Trades of unknown time are stamped with the epoch and say nothing about age.
+               .agg(F.min(F.when(F.col("timestamp").isNotNull(), F.col("trade_time"))).alias("first_trade_time"),
                     F.count("*").alias("wallet_trades")))
     ends = (markets.where(F.col("market_slug").isNotNull())
         .groupBy("market_slug").agg(F.max("end_date_iso").alias("end_date")))
@@ -59,14 +59,14 @@ def insider_trading_detection(trades: DataFrame, markets: DataFrame,
     hours_to_end = (F.unix_seconds("end_date") - F.unix_seconds("trade_time")) / 3600.0
     wallet_age = (F.unix_seconds("trade_time") - F.unix_seconds("first_trade_time")) / 86400.0
     late = F.coalesce((hours_to_end >= 0) & (hours_to_end <= LATE_WINDOW_HOURS), F.lit(False))
-    new_wallet = wallet_age <= NEW_WALLET_DAYS
+    new_wallet = F.coalesce(wallet_age.between(0, NEW_WALLET_DAYS), F.lit(False))
     out = flagged.select(
         "trade_time", "proxy_wallet", "transaction_hash", F.col("slug").alias("market_slug"),
         "event_slug", "outcome", "price", "trade_value",
         F.col("threshold").alias("market_whale_threshold"), hours_to_end.alias("hours_to_end"),
         wallet_age.alias("wallet_age_days"), "wallet_trades", late.alias("late"),
         new_wallet.alias("new_wallet"),
-        (1 + late.cast("int") + new_wallet.cast("int")).alias("score"))
+        (1 + late.cast("int") + new_wallet.cast("int")).alias("score")).where("late or new_wallet")
     if market_events is not None:
         cats = (market_events.where(F.col("slug").isNotNull()).groupBy("slug")
             .agg(F.max_by("category", F.struct("created_at", "id")).alias("category"))
@@ -100,8 +100,8 @@ def arbitrage_gaps(trades: DataFrame, markets: DataFrame,
             .where(F.abs(F.col("gap")) > tolerance))
 
 
-def market_sentiment(trades: DataFrame, markets: DataFrame) -> DataFrame:
-    """Order-flow sentiment per market and outcome: buy and sell value and
+def market_order_flow(trades: DataFrame, markets: DataFrame) -> DataFrame:
+    """Order flow per market and outcome: buy and sell value and
     net flow = (buy - sell) / (buy + sell), in [-1, 1]."""
     names = (markets.where(F.col("market_slug").isNotNull())
                               .groupBy("market_slug").agg(F.first("question").alias("market_name")))
@@ -129,5 +129,5 @@ def arbitrage_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     return arbitrage_gaps(read_trades(spark, folder), read_markets(spark, folder))
 
 
-def market_sentiment_job(spark: SparkSession, folder: str) -> DataFrame:
-    return market_sentiment(read_trades(spark, folder), read_markets(spark, folder))
+def market_order_flow_job(spark: SparkSession, folder: str) -> DataFrame:
+    return market_order_flow(read_trades(spark, folder), read_markets(spark, folder))

@@ -39,11 +39,11 @@ def test_slug_network_matches_union_find(spark, data_root):
         assert row.trades == counts[slug]
 
 
-def test_market_sentiment_brute_force(spark, data_root):
+def test_market_order_flow_brute_force(spark, data_root):
     folder = f"{data_root}/sf0.01"
     trades, markets = read_trades(spark, folder), read_markets(spark, folder)
     got = {(r.market_slug, r.outcome): (r.buy_value, r.sell_value, r.trades)
-           for r in signals.market_sentiment(trades, markets).collect()}
+           for r in signals.market_order_flow(trades, markets).collect()}
     slugs = {r.market_slug for r in markets.collect() if r.market_slug is not None}
     want = defaultdict(lambda: [Decimal(0), Decimal(0), 0])
     for r in trades.collect():
@@ -98,4 +98,4 @@ def test_insider_flags_are_outsized_long_shot_buys(spark, data_root):
     assert rows
     for r in rows:
         assert r.price <= Decimal("0.30") and float(r.trade_value) > thresholds[r.market_slug]
-        assert r.score == 1 + int(r.late) + int(r.new_wallet)
+        assert (r.late or r.new_wallet) and r.score == 1 + int(r.late) + int(r.new_wallet)
