@@ -26,6 +26,8 @@ ISO_INSTANT = (r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)"
 # Earliest and latest epoch seconds accepted (years 0001 to 9999).
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
+# Text that counts as a number; casts would also take NaN, Infinity and type suffixes.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # JSON texts that count as falsy documents: {}, [], "", false, null.
 FALSY_JSON = ("{}", "[]", '""', "false", "null")
@@ -57,9 +59,14 @@ def as_text(v: Column, p: Column | None = None) -> Column:
     return F.when(_present(v, p), F.try_variant_get(v, "$", "string"))
 
 
+def _no_number(v, t):
+    """Booleans, and text that isn't written as a number."""
+    return (t == "BOOLEAN") | ((t == "STRING") & ~F.try_variant_get(v, "$", "string").rlike(NUMBER))
+
+
 def _numeric(v, t, ddl, p=None):
     val = F.try_variant_get(v, "$", ddl)
-    bad = _present(v, p) & (val.isNull() | (t == "BOOLEAN"))
+    bad = _present(v, p) & (val.isNull() | _no_number(v, t))
     return F.when(~bad, val), bad
 
 
@@ -76,7 +83,7 @@ def as_double(v: Column, t: Column, p: Column | None = None):
 def as_int(v: Column, t: Column, p: Column | None = None):
     """Whole number after rounding half away from zero, within int range."""
     val = F.try_variant_get(v, "$", "decimal(38,0)").try_cast("int")
-    bad = _present(v, p) & (val.isNull() | (t == "BOOLEAN"))
+    bad = _present(v, p) & (val.isNull() | _no_number(v, t))
     return F.when(~bad, val), bad
 
 

@@ -94,7 +94,12 @@ def normalize_records(records: DataFrame, entity: Entity) -> DataFrame:
     bad_any = F.lit(False)
     for f in fields:
         bad_any = bad_any | F.col(f"_b_{f.column}")
-    reason = F.when(F.col("_missing"), F.lit(MISSING_KEY)).when(bad_any, F.lit(BAD_VALUE))
+    # A required value may also turn out null once converted, as an empty date does.
+    missing = F.col("_missing")
+    for f in fields:
+        if f.json_key in entity.required:
+            missing = missing | (F.col(f"_v_{f.column}").isNull() & ~F.col(f"_b_{f.column}"))
+    reason = F.when(missing, F.lit(MISSING_KEY)).when(bad_any, F.lit(BAD_VALUE))
     return valued.select(
         "page_seq", "pos", "fetched_at",
         *[final[f.column].cast(f.dtype).alias(f.column) for f in entity.fields],

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.fold import keyed_fold
 from ..schemas import MARKETS, TRADES, Entity
-from ..session import apply_plan_conf
+from ..session import apply_plan_conf, run_dir
 from ..sources.csv_exports import ExportLoad, load_market_exports, load_trade_exports
 from ..sources.tables import read_csv_exports
 from .ingest import seeded_store
@@ -56,13 +56,19 @@ def merge_market_exports(stored: DataFrame, load: ExportLoad) -> tuple[DataFrame
 
 # ---------------------------------------------------------------- jobs over a folder
 
+def _keep_rejects(load: ExportLoad, label: str) -> ExportLoad:
+    """Write what can't be read to a folder of its own under the shared folder."""
+    load.rejects.write.parquet(run_dir(load.rejects.sparkSession, label))
+    return load
+
+
 def load_trade_exports_job(spark: SparkSession, folder: str) -> DataFrame:
-    load = load_trade_exports(read_csv_exports(spark, folder))
+    load = _keep_rejects(load_trade_exports(read_csv_exports(spark, folder)), "trade-export-rejects")
     return load.rows.select("export_id", "line", *TRADES.columns)
 
 
 def load_market_exports_job(spark: SparkSession, folder: str) -> DataFrame:
-    load = load_market_exports(read_csv_exports(spark, folder))
+    load = _keep_rejects(load_market_exports(read_csv_exports(spark, folder)), "market-export-rejects")
     return load.rows.select("export_id", "line", *MARKETS.columns)
 
 

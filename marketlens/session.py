@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
 
 # Runtime settings the wide ingest plans need in any session.
 PLAN_CONF = {
+    # A key repeated inside a record is valid JSON; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.constraintPropagation.enabled": "false",
 }
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import StructType
 
 from ..schemas import MARKETS, TRADES, Entity
 
@@ -33,6 +34,7 @@ _LOCAL_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$"
 FIELD_COUNT = "field_count"
 OPEN_QUOTE = "open_quote"
 BAD_VALUE = "bad_value"
+CORRUPT = "_corrupt_record"
 
 
 @dataclass
@@ -112,7 +114,6 @@ def load_exports(exports: DataFrame, entity: Entity, kind: str,
     positions = head.select("export_id", F.size("_header").alias("_width"), *[
         F.array_position("_header", f.column).cast("int").alias(f"_p_{f.column}")
         for f in entity.fields])
-    # One row per export file: broadcast behind a row-count check.
     data = with_fields(recs.where(F.col("record_no") > 1), width).join(
         positions, "export_id")
     data = data.select("export_id", (F.col("record_no") - 1).cast("long").alias("line"),
@@ -161,14 +162,15 @@ def read_csv_files(spark, path: str, entity: Entity, aliases: dict[str, str] | N
     """Typed rows and rejects from CSV export files on storage.
 
     Spark's CSV reader (multi-line quoted fields, doubled quotes) reads the
-    files; rows it cannot parse land in ``_corrupt_record`` and are
-    rejected, as are rows with unreadable values. Columns map by header
+    files; records it cannot parse, or with more or fewer fields than the
+    header, are rejected, as are rows with unreadable values. Columns map by header
     name, so the market export's order and ``+`` header are handled.
     """
     aliases = aliases or {}
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("mode", "PERMISSIVE").option("enforceSchema", False)
-           .csv(path))
+    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+              .option("mode", "PERMISSIVE").option("enforceSchema", False))
+    header = reader.csv(path).schema
+    raw = reader.option("columnNameOfCorruptRecord", CORRUPT).schema(StructType(header.fields).add(CORRUPT, "string")).csv(path)
     renamed = raw.toDF(*[aliases.get(c, c) for c in raw.columns])
     present = set(renamed.columns)
     values, bads = [], F.lit(False)
@@ -177,8 +179,10 @@ def read_csv_files(spark, path: str, entity: Entity, aliases: dict[str, str] | N
         val, bad = _typed(s_, f.dtype, offset)
         values.append(val.cast(f.dtype).alias(f.column))
         bads = bads | F.coalesce(bad, F.lit(False))
-    typed = renamed.select(F.input_file_name().alias("file"), *values, bads.alias("_bad"),
-                           F.to_json(F.struct(*[F.col(c) for c in renamed.columns])).alias("record"))
-    rows = typed.where(~F.col("_bad")).select("file", *entity.columns)
-    rejects = typed.where(F.col("_bad")).select("file", F.lit(BAD_VALUE).alias("reason"), "record")
+    corrupt = F.col(CORRUPT)
+    reason = F.when(corrupt.isNotNull(), F.lit(FIELD_COUNT)).when(bads, F.lit(BAD_VALUE))
+    typed = renamed.select(F.input_file_name().alias("file"), *values, reason.alias("_reason"), F.coalesce(
+        corrupt, F.to_json(F.struct(*[F.col(c) for c in renamed.columns if c != CORRUPT]))).alias("record"))
+    rows = typed.where(F.col("_reason").isNull()).select("file", *entity.columns)
+    rejects = typed.where(F.col("_reason").isNotNull()).select("file", F.col("_reason").alias("reason"), "record")
     return ExportLoad(rows=rows, rejects=rejects)

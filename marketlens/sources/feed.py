@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..schemas import FEED_TARGETS, PAGE_SIZE
 from ..operators.ranking import global_positions
+from ..session import apply_plan_conf
 from .tables import read_feed_pages, read_markets
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``doc`` (the body as VARIANT, NULL if not JSON), ``parsed``
     and ``elements`` (the array of records, NULL when none)."""
+    apply_plan_conf(pages.sparkSession)
     # The parser ignores what follows the first value. Inside brackets and inside braces,
     # anything after it breaks the text or shows as a second element.
     listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))

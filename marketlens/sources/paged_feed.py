@@ -1,12 +1,13 @@
 """A Spark data source that fetches a paged feed on the executors.
 
-``spark.read.format("paged_feed")`` plans a caller-bounded range of pages
-(``max_pages``) and splits it into ``partitions`` contiguous page ranges,
-so the partition count caps concurrent requests. Each partition fetches
-its pages in order (``limit``/``offset``, plus optional ``order`` and
-``ascending`` parameters) and stops at its first short page. Rows are raw
-pages ``(page_seq, entity, fetched_at, body)``, the input of ingest; a
-feed that shifts between requests may repeat records, which the keyed
+``spark.read.format("paged_feed")`` splits the first ``planned_pages`` pages into
+``partitions`` contiguous ranges, so the partition count caps concurrent
+requests. Each partition fetches its pages in order (``limit``/``offset``, plus
+optional ``order`` and ``ascending`` parameters) and stops at its first short
+page; the last one goes on past the plan until the feed ends. A page that can't
+be read is kept as it came and doesn't end anything, but several in a row fail
+the read. Rows are raw pages ``(page_seq, entity, fetched_at, body)``, the input of
+ingest; a feed that shifts between requests may repeat records, which the keyed
 merge absorbs.
 
 The fetcher is an option: ``http`` (GET ``<base_url>/<endpoint>?...``),
@@ -20,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import importlib
 import json
+import os
 import urllib.parse
 import urllib.request
 
@@ -27,11 +29,13 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from ..schemas import PAGE_SIZE
 
+# An endpoint that answers so many times in a row without a page is down, not at its end.
+MOST_UNREADABLE = 5
 SCHEMA = "page_seq long, entity string, fetched_at timestamp, body string"
 
 
 class PageRange(InputPartition):
-    def __init__(self, first: int, last: int):
+    def __init__(self, first: int, last: int | None):
         self.first, self.last = first, last
 
 
@@ -54,6 +58,10 @@ def _file_fetch(options, endpoint, offset, limit):
         with open(path, encoding="utf-8") as fh:
             return fh.read()
     except FileNotFoundError:
+        offsets = [name[len(endpoint) + 1:-5] for name in os.listdir(options["folder"])
+                   if name.startswith(f"{endpoint}-") and name.endswith(".json")]
+        if any(int(o) > offset for o in offsets if o.isdigit()):
+            raise  # a gap, not the end of the feed
         return "[]"
 
 
@@ -67,15 +75,15 @@ def _fetcher(options):
     return getattr(importlib.import_module(module), func)
 
 
-def record_count(body: str) -> int:
-    """Records in a page body: a JSON array, or an object's data array."""
+def record_count(body: str) -> int | None:
+    """Records in a page body: a JSON array, or an object's data array. None if it holds neither."""
     try:
         doc = json.loads(body)
     except ValueError:
-        return 0
+        return None
     if isinstance(doc, dict):
         doc = doc.get("data")
-    return len(doc) if isinstance(doc, list) else 0
+    return len(doc) if isinstance(doc, list) else None
 
 
 class PagedFeedReader(DataSourceReader):
@@ -83,21 +91,26 @@ class PagedFeedReader(DataSourceReader):
         self.options = dict(options)
         self.endpoint = self.options["endpoint"]
         self.limit = int(self.options.get("limit", PAGE_SIZE))
-        self.max_pages = int(self.options.get("max_pages", "1000"))
+        self.planned = int(self.options.get("planned_pages", "1000"))
         self.parts = max(1, int(self.options.get("partitions", "8")))
 
     def partitions(self):
-        step = -(-self.max_pages // self.parts)
-        return [PageRange(i, min(i + step, self.max_pages))
-                for i in range(0, self.max_pages, step)]
+        step = -(-self.planned // self.parts)
+        starts = range(0, self.planned, step)
+        return [PageRange(i, None if i == starts[-1] else i + step) for i in starts]
 
     def read(self, partition: PageRange):
-        fetch = _fetcher(self.options)
-        for page in range(partition.first, partition.last):
+        fetch, page, unreadable = _fetcher(self.options), partition.first, 0
+        while partition.last is None or page < partition.last:
             body = fetch(self.options, self.endpoint, page * self.limit, self.limit)
             yield (page, self.endpoint, dt.datetime.now(dt.timezone.utc), body)
-            if record_count(body) < self.limit:
+            records = record_count(body)
+            unreadable = unreadable + 1 if records is None else 0
+            if unreadable == MOST_UNREADABLE:
+                raise IOError(f"{self.endpoint}: {unreadable} unreadable pages up to page {page}")
+            if records is not None and records < self.limit:
                 return
+            page += 1
 
 
 class PagedFeedSource(DataSource):
