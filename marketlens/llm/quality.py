@@ -129,7 +129,10 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are kept, with all their columns."""
-    return judge_documents(docs).where("kept").select("row.*")
+    # A filter on the verdict alone would be moved down to the scan, with all that the
+    # verdict is computed from written out again in it. It can't pass a row number.
+    numbered = judge_documents(docs).withColumn("number", F.monotonically_increasing_id())
+    return numbered.where(F.col("kept") & (F.col("number") >= 0)).select("row.*")
 
 
 def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:
