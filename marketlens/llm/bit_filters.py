@@ -10,6 +10,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
+from ..operators.components import staged
+
 FILTER_BITS = 24
 
 
@@ -20,12 +22,27 @@ def bit_words(keys: DataFrame, column: str) -> DataFrame:
             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")))
 
 
+def _bit_is_set(df: DataFrame, column: str, words: DataFrame):
+    place = F.shiftrightunsigned(df[column], 64 - FILTER_BITS)
+    return (F.shiftright(place, 6) == words["_word"]) & F.getbit(words["_bits"], (place % 64).cast("int")).cast("boolean")
+
+
 def likely_rows(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """The rows of ``df`` whose hash in ``column`` may be among those of ``keys``."""
-    words = bit_words(keys, column).toDF("_word", "_bits")
-    place = F.shiftrightunsigned(df[column], 64 - FILTER_BITS)
-    return df.join(F.broadcast(words), (F.shiftright(place, 6) == words["_word"])
-                   & F.getbit(words["_bits"], (place % 64).cast("int")).cast("boolean"), "left_semi")
+    words = F.broadcast(bit_words(keys, column).toDF("_word", "_bits"))
+    return df.join(words, _bit_is_set(df, column, words), "left_semi")
+
+
+def other_rows(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows that ``likely_rows`` leaves out, none of which is among ``keys``."""
+    words = F.broadcast(bit_words(keys, column).toDF("_word", "_bits"))
+    return df.join(words, _bit_is_set(df, column, words), "left_anti")
+
+
+def join_few(df: DataFrame, column: str, keys: DataFrame, label: str) -> DataFrame:
+    """``df`` joined with ``keys`` on a hash that few of its rows share with them."""
+    keys = staged(keys, label)
+    return likely_rows(df, column, keys).join(keys, column)
 
 
 def bit_array(keys: DataFrame, column: str) -> np.ndarray:

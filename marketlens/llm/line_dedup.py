@@ -11,13 +11,15 @@ left out first: an edit leaves the first or the second half of a line as it was.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.components import staged
 from ..sources.tables import read_table
-from .bit_filters import likely_rows
+from .bit_filters import join_few, likely_rows, other_rows
 from .expressions import let
 from .perfect_hash import mix
 from .shingles import hash_words
@@ -53,7 +55,7 @@ def _lines(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     ends = np.cumsum(lengths)
     long = np.flatnonzero(lengths >= LEAST_WORDS)
-    return hash_words([word for line in lines for word in line]), long, np.stack([ends[long] - lengths[long], ends[long]])
+    return hash_words(chain.from_iterable(lines)), long, np.stack([ends[long] - lengths[long], ends[long]])
 
 
 def _hash_lines(docs: DataFrame) -> DataFrame:
@@ -119,15 +121,20 @@ def _near_lines(docs: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFra
     """Lines whose first occurrence is one edit away from a line that occurs earlier."""
     keys = lines.select("line", F.explode(F.array_distinct("halves")).alias("half"))
     shared = keys.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a < b").select("half")
-    possible = keys.join(shared, "half").select("line").distinct()
-    wanted = (firsts.join(possible, "line").select("first.*")
-              .groupBy("doc_id", "text_hash").agg(F.collect_list("at").alias("lines")))
+    possible = join_few(keys, "half", shared, "shared-halves").select("line").distinct()
+    wanted = staged(join_few(firsts, "line", possible, "possible-lines").select("first.*")
+                    .groupBy("doc_id", "text_hash").agg(F.collect_list("at").alias("lines")), "wanted-lines")
     texts = (likely_rows(docs, "text_hash", wanted).alias("d").join(wanted.alias("w"), same_row("d", "w"))
              .select("d.doc_id", "d.text_hash", "text", "lines"))
-    variants = staged(_variants(texts), "line-variants").withColumn("place", F.struct("doc_id", "at", "text_hash", "line"))
+    found = staged(_variants(texts), "line-variants")
+    full = F.col("deleted") == FULL_LINE
+    words = found.where(full).select("line", "words")
+    # Most variants belong to one line alone.
+    common = found.groupBy("variant").agg(F.count("*").alias("n")).where("n > 1").select("variant")
+    variants = staged(join_few(found, "variant", common, "common-variants").select(
+        "variant", "deleted", "line", F.struct("doc_id", "at", "text_hash", "line").alias("place")), "shared-variants")
 
     # With the same word deleted, or none on one side, two lines are one edit apart.
-    full = F.col("deleted") == FULL_LINE
     by_place = variants.groupBy("variant", "deleted").agg(F.min("place").alias("first"))
     by_variant = by_place.groupBy("variant").agg(F.min(F.when(full, F.col("first"))).alias("first_full"),
                                                  F.min(F.when(~full, F.col("first"))).alias("first_cut"))
@@ -135,7 +142,6 @@ def _near_lines(docs: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFra
         "variant", "deleted", F.when(full, F.col("first_cut")).otherwise(F.least("first", "first_full")).alias("earlier"))
     pairs = (variants.join(earliest, ["variant", "deleted"]).where(F.col("earlier") < F.col("place"))
              .select("line", F.col("earlier.line").alias("earlier")).distinct())
-    words = variants.where(full).select("line", "words")
 
     def confirm(batches):
         for batch in batches:
@@ -167,7 +173,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = staged(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies")), "first-lines")
     near = _near_lines(docs, lines, firsts).withColumn("near", F.lit(True))
     known = firsts.join(near, "line", "left").where("near or copies > 1")
-    return (lines.join(known, "line").where(F.col("near").isNotNull() | (place != F.col("first")))
+    return (join_few(lines, "line", known, "known-lines").where(F.col("near").isNotNull() | (place != F.col("first")))
             .groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("repeated")))
 
 
@@ -176,14 +182,17 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Null texts stay null; a text of nothing but repeated lines becomes empty.
     """
-    repeated = repeated_lines(docs).toDF("_repeated_id", "_repeated_hash", "_repeated")
+    repeated = staged(repeated_lines(docs), "repeated-lines")
     lines = F.split("text", "\n", -1)
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.transform("_repeated", lambda i: i.cast("int")))
     left = let(lines, lambda lines: F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n"))
     text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(left)
-    joined = docs.join(repeated, (F.xxhash64(docs["text"]) == repeated["_repeated_hash"])
-                       & docs["doc_id"].cast("long").eqNullSafe(repeated["_repeated_id"]), "left")
-    return joined.select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns))
+    # The original row travels as a struct, whatever its columns are called.
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash"), F.col("doc_id").cast("long").alias("doc_id"))
+    changed = (likely_rows(rows, "text_hash", repeated).alias("d").join(repeated.alias("r"), same_row("d", "r"), "left")
+               .select("row.*", F.col("repeated").alias("_repeated")))
+    changed = changed.select(*(text.alias("text") if c == "text" else F.col(c) for c in docs.columns))
+    return changed.union(other_rows(rows, "text_hash", repeated).select("row.*"))
 
 
 def document_lines_job(spark: SparkSession, folder: str) -> DataFrame:

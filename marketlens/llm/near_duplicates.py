@@ -150,8 +150,8 @@ def _judge(docs: DataFrame, percent: int) -> DataFrame:
     groups = connected_components(pairs).withColumnRenamed("node", "set")
 
     # One text for each set in a group. Ids may repeat, so the text's hash goes with them.
-    chosen = (rows.join(groups, "set").groupBy("set", "component")
-              .agg(F.min(F.struct("text_hash", "doc_id")).alias("row")).select("set", "component", "row.*"))
+    chosen = staged(rows.join(groups, "set").groupBy("set", "component")
+                    .agg(F.min(F.struct("text_hash", "doc_id")).alias("row")).select("set", "component", "row.*"), "chosen")
     members = (likely_rows(docs, "text_hash", chosen).alias("d").join(chosen.alias("c"), (F.col("d.text_hash") == F.col("c.text_hash"))
                                     & F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")))
                .select("component", "set", "text"))
