@@ -38,9 +38,20 @@ def global_positions(df: DataFrame, order: list[Column], out_col: str = "positio
 def competition_rank(df: DataFrame, value_col: str, out_col: str = "rank") -> DataFrame:
     """``RANK() OVER (ORDER BY value DESC)`` computed without one task:
     1 + the number of rows with a strictly greater value, so ties share a
-    rank and the next rank skips."""
-    positioned = global_positions(df, [F.col(value_col).desc()], "_position")
-    firsts = positioned.groupBy(value_col).agg(F.min("_position").alias("_first_pos"))
-    return (positioned.join(firsts, value_col)
-            .withColumn(out_col, F.col("_first_pos") + 1)
-            .drop("_position", "_first_pos"))
+    rank and the next rank skips.
+
+    Only distinct values are sorted, each with its count, so a value that many
+    rows have weighs no more than any other.
+    """
+    counts = df.groupBy(value_col).agg(F.count("*").alias("_c"))
+    ordered = reliable_checkpoint(counts.repartitionByRange(F.col(value_col).desc())
+                                  .withColumn("_pid", F.spark_partition_id()))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: its size is bounded by the partition count.
+    offsets = (ordered.groupBy("_pid").agg(F.sum("_c").alias("_all"))
+               .select("_pid", F.coalesce(F.sum("_all").over(earlier), F.lit(0)).alias("_off")))
+    greater = Window.partitionBy("_pid").orderBy(F.col(value_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = ordered.join(F.broadcast(offsets), "_pid").select(
+        F.col(value_col).alias("_value"),
+        (F.col("_off") + F.coalesce(F.sum("_c").over(greater), F.lit(0)) + 1).alias(out_col))
+    return df.join(ranks, F.col(value_col).eqNullSafe(F.col("_value"))).drop("_value")
