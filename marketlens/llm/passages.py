@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.components import staged
 from ..sources.tables import read_table
-from .bit_filters import likely_rows
+from .bit_filters import join_few, likely_rows
 from .line_dedup import same_row
 from .perfect_hash import mix
 from .suffix_sort import deep_shallow_order, neighbour_prefixes
@@ -117,15 +117,16 @@ def shared_reach(left: list[bytes], right: list[bytes]) -> tuple[np.ndarray, np.
 
 def _compare_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     """Reach of shared passages for anchors that have several contexts."""
-    wanted = (contexts.select("place.*", "anchor", "context").groupBy("doc_id", "text_hash")
-              .agg(F.collect_list(F.struct("at", "anchor", "context")).alias("places")))
+    wanted = staged(contexts.select("place.*", "anchor", "context").groupBy("doc_id", "text_hash")
+                    .agg(F.collect_list(F.struct("at", "anchor", "context")).alias("places")), "wanted-contexts")
     texts = (likely_rows(docs, "text_hash", wanted).alias("d").join(wanted.alias("w"), same_row("d", "w"))
              .dropDuplicates(["doc_id", "text_hash"]).select("text", F.explode("places").alias("p")))
     # substring counts bytes of a binary from 1
     cut = texts.select("p.anchor", "p.context", F.expr(
         f"substring(text, cast(greatest(p.at - {MOST_BEFORE}, 0) + 1 as int), cast(least(p.at, {MOST_BEFORE}) as int))").alias("left"),
         F.expr(f"substring(text, cast(p.at + 1 as int), {PASSAGE_BYTES})").alias("right"))
-    buckets = max(1, contexts.count() // BUCKET_CONTEXTS)
+    n_contexts = wanted.agg(F.sum(F.size("places"))).first()[0] or 0
+    buckets = max(1, n_contexts // BUCKET_CONTEXTS)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         before, after = shared_reach([text[::-1] for text in group["left"]], list(group["right"]))
@@ -148,21 +149,21 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
     found = staged(_find_anchors(docs), "anchors")
     often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    found = staged(found.join(often, "anchor"), "repeated-anchors")
+    found = staged(join_few(found, "anchor", often, "repeated-keys"), "repeated-anchors")
 
-    contexts = found.groupBy("anchor", "context").agg(
-        F.count("*").alias("copies"), F.min(F.struct("text_hash", "doc_id", "at")).alias("place"))
+    contexts = staged(found.groupBy("anchor", "context").agg(
+        F.count("*").alias("copies"), F.min(F.struct("text_hash", "doc_id", "at")).alias("place")), "contexts")
     several = contexts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    compared = _compare_contexts(docs, staged(contexts.join(several, "anchor"), "contexts"))
+    compared = _compare_contexts(docs, join_few(contexts, "anchor", several, "varied-anchors"))
     copied = contexts.where("copies > 1").select("anchor", "context", F.lit(True).alias("copied"))
     reach = copied.join(compared, ["anchor", "context"], "full")
 
     whole = F.col("copied").isNotNull() & (F.col("before") + F.col("after") >= PASSAGE_BYTES)
     before = F.when(whole, F.col("before")).otherwise(F.col("reach_before"))
     after = F.when(whole, F.col("after")).otherwise(F.col("reach_after"))
-    parts = (found.join(reach, ["anchor", "context"])
+    parts = staged(found.join(reach, ["anchor", "context"])
              .select("doc_id", "text_hash", F.struct((F.col("at") - before).alias("start"), (F.col("at") + after).alias("end")).alias("part"))
-             .where("part.end is not null").groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("part")).alias("parts")))
+             .where("part.end is not null").groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("part")).alias("parts")), "repeated-parts")
 
     def cut(batches):
         for batch in batches:
