@@ -49,13 +49,11 @@ class _LineHashes:
         return (self._sums[word] - self._sums[start] + rest) * self._down[start]
 
 
-def _lines(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words, and for each line with enough words its number, start and end among them."""
-    lines = [line.split() for line in (text or b"").lower().split(b"\n")]
+def _place_words(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the lines' words, and where each line starts and ends among them."""
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     ends = np.cumsum(lengths)
-    long = np.flatnonzero(lengths >= LEAST_WORDS)
-    return hash_words(chain.from_iterable(lines)), long, np.stack([ends[long] - lengths[long], ends[long]])
+    return hash_words(chain.from_iterable(lines)), ends - lengths, ends
 
 
 def _hash_lines(docs: DataFrame) -> DataFrame:
@@ -64,9 +62,11 @@ def _hash_lines(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows, columns = [], []
             for row, text in enumerate(batch["text"]):
-                words, at, (start, end) = _lines(text.as_py())
+                words, start, end = _place_words([line.split() for line in (text.as_py() or b"").lower().split(b"\n")])
+                at = np.flatnonzero(end - start >= LEAST_WORDS)
                 if not len(at):
                     continue
+                start, end = start[at], end[at]
                 hashes, n = _LineHashes(words), end - start
                 halves = []
                 for half in (n // 2, (n - 1) // 2):  # as the shorter and as the longer of two lines
@@ -89,21 +89,26 @@ def _variants(texts: DataFrame) -> DataFrame:
     """The variants of the given ``lines`` of each text; the full line also has its words."""
     def run(batches):
         for batch in batches:
-            for doc_id, text_hash, text, wanted in zip(*(batch[c] for c in ("doc_id", "text_hash", "text", "lines"))):
-                words, at, (start, end) = _lines(text.as_py())
-                hashes, n = _LineHashes(words), end - start
-                chosen = np.flatnonzero(np.isin(at, wanted.values.to_numpy()))
-                line = np.repeat(chosen, n[chosen] + 1)
-                deleted = np.concatenate([np.arange(-1, k) for k in n[chosen]])
-                word = start[line] + np.maximum(deleted, 0)
-                whole = hashes.runs(start, end)
-                variant = np.where(deleted < 0, whole[line], hashes.without(start[line], end[line], word))
-                size, lines = len(line), (text.as_py() or b"").lower().split(b"\n")
-                said = [b" ".join(lines[a].split()) if k < 0 else None for a, k in zip(at[line], deleted)]
+            for first in range(0, len(batch), 200):
+                part = batch.slice(first, 200)
+                rows, columns, said = [], [], []
+                for row, (text, wanted) in enumerate(zip(part["text"], part["lines"])):
+                    every, at = text.as_py().lower().split(b"\n"), wanted.values.to_numpy()
+                    lines = [every[i].split() for i in at]
+                    words, start, end = _place_words(lines)
+                    hashes, n = _LineHashes(words), end - start
+                    # Each line as it is, then without its first word, its second, and so on.
+                    line, deleted = np.repeat(np.arange(len(at)), n + 1), np.concatenate([np.arange(-1, k) for k in n])
+                    whole = hashes.runs(start, end)
+                    cut = hashes.without(start[line], end[line], start[line] + np.maximum(deleted, 0))
+                    rows.append(np.full(len(line), row))
+                    columns.append(np.stack([at[line], mix(whole, 0)[line].view(np.int64),
+                                             np.where(deleted < 0, whole[line], cut).view(np.int64), deleted]))
+                    for own in lines:
+                        said += [b" ".join(own), *[None] * len(own)]
+                row, found = pa.array(np.concatenate(rows)), np.concatenate(columns, axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(doc_id, size), pa.repeat(text_hash, size), pa.array(at[line]),
-                     pa.array(mix(whole, 0)[line].view(np.int64)), pa.array(variant.view(np.int64)),
-                     pa.array(deleted), pa.array(said, pa.binary())],
+                    [part["doc_id"].take(row), part["text_hash"].take(row), *map(pa.array, found), pa.array(said, pa.binary())],
                     ["doc_id", "text_hash", "at", "line", "variant", "deleted", "words"])
 
     return texts.mapInArrow(run, "doc_id long, text_hash long, at long, line long, variant long, deleted long, words binary")

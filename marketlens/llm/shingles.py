@@ -7,6 +7,7 @@ its whole sequence of words as one.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -20,10 +21,10 @@ _WEIGHTS = mix(np.arange(SHINGLE_WORDS), 7) | np.uint64(1)
 
 
 class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) > _KEPT_WORDS:
             self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        self[word] = value = xxhash.xxh3_64_digest(word)
         return value
 
 
@@ -32,8 +33,8 @@ def _word_table() -> _WordHashes:
     return _WordHashes()
 
 
-def hash_words(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(_word_table().__getitem__, words), np.uint64, len(words))
+def hash_words(words: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(_word_table().__getitem__, words)), ">u8").astype(np.uint64)
 
 
 def text_words(text: bytes | None) -> list[bytes]:
