@@ -57,13 +57,16 @@ def _place_words(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _hash_lines(docs: DataFrame) -> DataFrame:
-    """Each line's hash and the hashes of the halves that it shares with a line one edit away."""
+    """Each line's hash and the hashes of the halves that it shares with a line one edit away.
+
+    Lines without words are left out; lines too short for edits have no halves.
+    """
     def run(batches):
         for batch in batches:
-            rows, columns = [], []
+            rows, columns, editable = [], [], []
             for row, text in enumerate(batch["text"]):
                 words, start, end = _place_words([line.split() for line in (text.as_py() or b"").lower().split(b"\n")])
-                at = np.flatnonzero(end - start >= LEAST_WORDS)
+                at = np.flatnonzero(end > start)
                 if not len(at):
                     continue
                 start, end = start[at], end[at]
@@ -73,11 +76,14 @@ def _hash_lines(docs: DataFrame) -> DataFrame:
                     halves += [mix(hashes.runs(start, start + half) + half.astype(np.uint64), 1),
                                mix(hashes.runs(end - half, end) + half.astype(np.uint64), 2)]
                 rows.append(np.full(len(at), row))
+                editable.append(n >= LEAST_WORDS)
                 columns.append(np.stack([at.astype(np.uint64), mix(hashes.runs(start, end), 0), *halves]))
             if rows:
                 found = np.concatenate(columns, axis=1).view(np.int64)
                 row = pa.array(np.concatenate(rows))
-                halves = pa.FixedSizeListArray.from_arrays(pa.array(found[2:].T.ravel()), 4).cast(pa.list_(pa.int64()))
+                long = np.concatenate(editable)
+                ends = np.concatenate([[0], np.cumsum(4 * long)]).astype(np.int32)
+                halves = pa.ListArray.from_arrays(pa.array(ends), pa.array(found[2:, long].T.ravel()))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(row), batch["text_hash"].take(row), pa.array(found[0]), pa.array(found[1]), halves],
                     ["doc_id", "text_hash", "at", "line", "halves"])
@@ -168,8 +174,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     A line is repeated if a line equal to it or one word edit away stands earlier,
     in a document with a smaller doc_id (nulls come first) or further up in the
     same one. Words are compared without regard to A-Z's case and the white space
-    between them; lines of fewer than five words are left alone. Texts without
-    repeated lines are left out. Returns ``doc_id``, ``text_hash`` and
+    between them. Lines of fewer than five words, where one word may say
+    everything, are repeated only if equal; lines without words never are. Texts
+    without repeated lines are left out. Returns ``doc_id``, ``text_hash`` and
     ``repeated``; repeated rows share one result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))

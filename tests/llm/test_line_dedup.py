@@ -16,16 +16,17 @@ def word_distance(a, b):
 
 
 def plain(rows):
-    """Texts without lines that are at most one word from any earlier line, comparing all pairs."""
+    """Texts without lines that equal an earlier line or, from five words on, are one word from it."""
     earlier, left = [], []
     for doc_id, text in sorted(set(rows), key=lambda r: (r[0] is not None, r[0])):
         kept = []
         for line in (text or "").split("\n"):
             words = line.encode().lower().split()
-            if len(words) < 5 or all(abs(len(words) - len(e)) > 1 or word_distance(words, e) > 1 for e in earlier):
+            near = len(words) >= 5 and any(
+                len(e) >= 5 and abs(len(words) - len(e)) <= 1 and word_distance(words, e) <= 1 for e in earlier)
+            if not words or words not in earlier and not near:
                 kept.append(line)
-            if len(words) >= 5:
-                earlier.append(words)
+            earlier.append(words)
         left.append((doc_id, None if text is None else "\n".join(kept)))
     return left
 
@@ -47,6 +48,12 @@ def test_lines_match_comparing_all_pairs(spark):
     check(documents(spark, rows))
 
 
+def test_short_lines_go_only_if_equal(spark):
+    df = documents(spark, [(1, "All rights reserved.\nhome\n\n"), (2, "all  rights reserved.\nAll rights granted.\n\nHome\nend")])
+    assert {r.doc_id: r.text for r in remove_repeated_lines(df).collect()} == {
+        1: "All rights reserved.\nhome\n\n", 2: "All rights granted.\n\nend"}
+
+
 def test_stored_documents_keep_their_first_lines(spark, data_root):
     df = read_table(spark, f"{data_root}/sf0.001", "documents").where("n_chars < 1500")
     check(df)
