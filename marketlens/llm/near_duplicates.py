@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators.components import connected_components, staged
 from ..sources.tables import read_table
 from .bit_filters import likely_rows
+from .line_dedup import same_row
 from .perfect_hash import mix
 from .shingles import shingle_set
 
@@ -139,7 +140,7 @@ def _confirmed_links(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _judge(docs: DataFrame, percent: int) -> DataFrame:
-    """Per row its ``text_hash``, ``n_shingles``, ``component_id`` and ``kept``."""
+    """What ``near_duplicates`` returns, with each row's ``text_hash`` and its component's ``first`` row (null without words)."""
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
                        F.col("text").cast("binary").alias("text"))
     rows = staged(_sketch_documents(docs), "sketches")
@@ -159,9 +160,10 @@ def _judge(docs: DataFrame, percent: int) -> DataFrame:
 
     joined = rows.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set"))
-    first = joined.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first_id"))
+    first = joined.where("component is not null").groupBy("component").agg(
+        F.min("doc_id").alias("first_id"), F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first"))
     return (joined.join(first, "component", "left")
-            .select("doc_id", "text_hash", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id"))
+            .select("doc_id", "text_hash", "first", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id"))
                     .otherwise(F.col("first_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
@@ -177,16 +179,26 @@ def near_duplicates(docs: DataFrame, percent: int = DEFAULT_PERCENT) -> DataFram
     doc_id counts as larger than all others, and such a row is kept only if its
     whole component has no id. Other columns are left out.
     """
-    return _judge(docs, percent).drop("text_hash")
+    return _judge(docs, percent).drop("text_hash", "first")
 
 
 def distinct_documents(docs: DataFrame, percent: int = DEFAULT_PERCENT) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns:
-    one document, the one with the smallest doc_id, for each component."""
-    copies = (_judge(docs, percent).where("not kept")
-              .select(F.col("doc_id").alias("_copy_id"), F.col("text_hash").alias("_copy_hash")).distinct())
-    return docs.join(copies, (F.xxhash64(docs["text"]) == copies["_copy_hash"])
-                     & docs["doc_id"].eqNullSafe(copies["_copy_id"]), "left_anti")
+    """One row of ``docs`` for each component of ``near_duplicates``, with all its columns.
+
+    It is the one with the smallest doc_id (nulls come last), whether ids repeat or
+    not. Documents without words all stay.
+    """
+    is_first = (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))) & (F.col("text_hash") == F.col("first.text_hash"))
+    # Texts of which not every row stays; those stored once and kept need no join.
+    copies = staged(_judge(docs, percent).where("first is not null").groupBy("doc_id", "text_hash")
+                    .agg(F.first(is_first).alias("stays"), F.count("*").alias("n")).where("not stays or n > 1"), "copies")
+    # The original row travels as a struct, whatever its columns are called.
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash"), F.col("doc_id").cast("long").alias("doc_id"))
+    alone = rows.alias("d").join(copies.alias("c"), same_row("d", "c"), "left_anti").select("row.*")
+    stored_twice = copies.where("stays")
+    one = (likely_rows(rows, "text_hash", stored_twice).alias("d").join(stored_twice.alias("c"), same_row("d", "c"), "left_semi")
+           .groupBy("doc_id", "text_hash").agg(F.first("row").alias("row")).select("row.*"))
+    return alone.union(one)
 
 
 def document_near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,6 +65,14 @@ def test_one_document_of_each_group_stays(spark):
     assert distinct_documents(df.limit(0)).count() == 0
 
 
+def test_one_row_stays_where_ids_repeat_or_are_missing(spark):
+    a, b, c, d = (prose(i, 200) for i in range(4))
+    rows = [(1, a), (1, a), (1, a + " more"), (5, a), (None, b), (None, b), (None, b + " more"), (None, c), (3, c), (3, d), (6, ""), (6, "")]
+    kept = [(r.doc_id, r.text) for r in distinct_documents(documents(spark, rows)).collect()]
+    assert sorted(((i, t.removesuffix(" more")) for i, t in kept), key=str) == sorted(
+        [(1, a), (None, b), (3, c), (3, d), (6, ""), (6, "")], key=str)
+
+
 def test_blocks_compare_only_across(spark):
     sets = [np.arange(i, i + 100, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) for i in (0, 3, 500, 1, 502)]
     sets = [np.sort(s) for s in sets]
