@@ -10,6 +10,8 @@ the repeated ones, but most suffixes have no partner, so only some are sorted:
 3. Where an anchor has different contexts, the texts after the anchor and the
    reversed texts before it are sorted as suffixes. Their common prefixes tell
    for every passage around the anchor whether another context has it as well.
+4. An anchor with more contexts than one task should sort has the passages around
+   it counted by their hashes instead.
 """
 
 from __future__ import annotations
@@ -115,17 +117,43 @@ def shared_reach(left: list[bytes], right: list[bytes]) -> tuple[np.ndarray, np.
     return np.where(shared, most, 0), np.where(shared, PASSAGE_BYTES - least, 0)
 
 
+def _count_passages(contexts: DataFrame) -> DataFrame:
+    """What ``shared_reach`` finds, for any number of ``contexts`` (anchor, context, left, right) of one anchor."""
+    def run(batches):
+        for batch in batches:
+            for first in range(0, len(batch), 100):
+                part = batch.slice(first, 100)
+                rows, before, hashes = [], [], []
+                for row, (left, right) in enumerate(zip(part["left"], part["right"])):
+                    text, at = left.as_py() + right.as_py(), len(left.as_py())
+                    # The anchor's place is the seed: two anchors in one passage don't make it two.
+                    places = range(at, at - (len(text) - PASSAGE_BYTES) - 1, -1)
+                    hashes += [xxhash.xxh3_64_intdigest(text[at - b:at - b + PASSAGE_BYTES], b) for b in places]
+                    before += places
+                    rows.append(np.full(len(places), row))
+                row = pa.array(np.concatenate(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [part["anchor"].take(row), part["context"].take(row), pa.array(before, pa.int32()),
+                     pa.array(np.array(hashes, np.uint64).view(np.int64))], ["anchor", "context", "before", "passage"])
+
+    passages = contexts.mapInArrow(run, "anchor long, context long, before int, passage long")
+    repeated = passages.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
+    return (join_few(passages, "passage", repeated, "repeated-hashes").groupBy("anchor", "context")
+            .agg(F.max("before").alias("reach_before"), (PASSAGE_BYTES - F.min("before")).alias("reach_after")))
+
+
 def _compare_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Reach of shared passages for anchors that have several contexts."""
-    wanted = staged(contexts.select("place.*", "anchor", "context").groupBy("doc_id", "text_hash")
-                    .agg(F.collect_list(F.struct("at", "anchor", "context")).alias("places")), "wanted-contexts")
+    """Reach of shared passages for anchors that have several contexts, or very many (``crowded``)."""
+    wanted = staged(contexts.select("place.*", "anchor", "context", "crowded").groupBy("doc_id", "text_hash")
+                    .agg(F.collect_list(F.struct("at", "anchor", "context", "crowded")).alias("places")), "wanted-contexts")
     texts = (likely_rows(docs, "text_hash", wanted).alias("d").join(wanted.alias("w"), same_row("d", "w"))
              .dropDuplicates(["doc_id", "text_hash"]).select("text", F.explode("places").alias("p")))
     # substring counts bytes of a binary from 1
-    cut = texts.select("p.anchor", "p.context", F.expr(
+    cut = texts.select("p.anchor", "p.context", "p.crowded", F.expr(
         f"substring(text, cast(greatest(p.at - {MOST_BEFORE}, 0) + 1 as int), cast(least(p.at, {MOST_BEFORE}) as int))").alias("left"),
         F.expr(f"substring(text, cast(p.at + 1 as int), {PASSAGE_BYTES})").alias("right"))
-    n_contexts = wanted.agg(F.sum(F.size("places"))).first()[0] or 0
+    n_crowded = F.size(F.filter("places", lambda p: p["crowded"]))
+    n_contexts, n_crowded = (n or 0 for n in wanted.agg(F.sum(F.size("places") - n_crowded), F.sum(n_crowded)).first())
     buckets = max(1, n_contexts // BUCKET_CONTEXTS)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -134,8 +162,11 @@ def _compare_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
         return pd.DataFrame({"anchor": group["anchor"][found], "context": group["context"][found],
                              "reach_before": before[found], "reach_after": after[found]})
 
-    return (cut.groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
-            .applyInPandas(compare, "anchor long, context long, reach_before int, reach_after int"))
+    compared = (cut.where("not crowded").groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
+                .applyInPandas(compare, "anchor long, context long, reach_before int, reach_after int"))
+    if not n_crowded:
+        return compared
+    return compared.union(_count_passages(staged(cut.where("crowded").drop("crowded"), "crowded-contexts")))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -153,7 +184,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     contexts = staged(found.groupBy("anchor", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct("text_hash", "doc_id", "at")).alias("place")), "contexts")
-    several = contexts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    several = contexts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select(
+        "anchor", (F.col("n") > BUCKET_CONTEXTS).alias("crowded"))
     compared = _compare_contexts(docs, join_few(contexts, "anchor", several, "varied-anchors"))
     copied = contexts.where("copies > 1").select("anchor", "context", F.lit(True).alias("copied"))
     reach = copied.join(compared, ["anchor", "context"], "full")

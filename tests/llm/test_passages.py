@@ -2,6 +2,7 @@ import hashlib
 import random
 from collections import Counter
 
+from marketlens.llm import passages
 from marketlens.llm.passages import PASSAGE_BYTES, passage_digests
 from marketlens.llm.suffix_sort import deep_shallow_order, neighbour_prefixes
 from marketlens.sources.tables import read_table
@@ -46,6 +47,22 @@ def test_removed_bytes_match_counting_all_passages(spark):
     check(documents(spark, rows))
 
 
+def test_no_task_sorts_all_contexts_of_a_common_passage(spark, monkeypatch):
+    most, sort = 8, passages.shared_reach
+
+    def limited(left, right):
+        assert max(Counter(text[:passages.ANCHOR_BYTES] for text in right).values()) <= most
+        return sort(left, right)
+
+    monkeypatch.setattr(passages, "BUCKET_CONTEXTS", most)
+    monkeypatch.setattr(passages, "shared_reach", limited)
+    common, rare = prose(1, 130), prose(2, 130)
+    rows = [(i, prose(100 + i, 60) + common[i % 7:600 - i % 5] + prose(200 + i, 60)) for i in range(40)]
+    rows += [(50 + i, prose(300 + i, 60) + rare + prose(400 + i, 60)) for i in range(3)]
+    rows += [(60, "a" * 1500), (61, "ab" * 300), (62, common[100:499]), (63, common[50:450]), (64, common[:300] + rare[:300])]
+    check(documents(spark, rows))
+
+
 def test_stored_documents(spark, data_root):
     df = read_table(spark, f"{data_root}/sf0.001", "documents")
     check(df)
