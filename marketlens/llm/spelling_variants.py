@@ -66,18 +66,18 @@ def _near_words(vocabulary: DataFrame, n_words: int, from_end: bool) -> DataFram
                                              ["range", "query", "key", "n"])
 
     def search(batches):
-        words, counts, index = [], [], None
+        words, parts, index = [], [], None
         for batch in batches:
             queries = batch["query"].to_numpy(zero_copy_only=False)
             n_index = len(queries) - int(queries.sum())  # they come first
             words += batch["key"].slice(0, n_index).to_pylist()
-            counts.append(batch["n"].slice(0, n_index).to_numpy())
+            parts.append(batch["n"].slice(0, n_index).to_numpy())
             asked = batch["key"].slice(n_index).to_pylist()
             if not asked:
                 continue
             if index is None:
                 # The index matches from the end of its words, so they are turned round.
-                index, counts = WordIndex([word[::-1] for word in words]), np.concatenate(counts)
+                index, counts = WordIndex([word[::-1] for word in words]), np.concatenate(parts)
                 words = [word[::-1] for word in words] if from_end else words
                 place = np.empty(len(words), np.int64)
                 place[sorted(range(len(words)), key=words.__getitem__)] = np.arange(len(words))

@@ -57,12 +57,14 @@ def test_index_finds_all_words_with_an_error_before_the_exact_part(letters):
 
 def test_variants_are_those_of_a_plain_search(spark, monkeypatch):
     monkeypatch.setattr(variants, "INDEX_WORDS", 60)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 25)  # queries arrive in several batches
     pick = random.Random(5)
     # Chains of forms: each letter added makes a word rarer. "é" is one letter, two bytes.
     chain = {"stonewa": 5000, "stonewal": 400, "stonewall": 30, "stonewalls": 3, "éstonewa": 500}
     counts = Counter(chain) + Counter({w: pick.choice([1, 2, 5, 50, 300]) for w in made_up_words(6, 600, "abc", (2, 8))})
     rows = [(w,) for w, n in counts.items() for _ in range(n)] + [(None,), ("",)]
     found = spelling_variants(spark.createDataFrame(rows, "word string").repartition(5), 3, 2, 10).collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert {r.word: (r.form, r.root, r.n, r.n_near, r.form_n) for r in found} == plain_variants(counts, 3, 2, 10)
     assert len(found) == len({r.word for r in found})
     assert {r.word: r.root for r in found}["stonewalls"] == "stonewa"
