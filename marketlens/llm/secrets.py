@@ -34,8 +34,9 @@ ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
     r"^[^0-9]*$",  # no digit: long words, rows of marks
     r"^[^A-Za-z]*$",  # no letter: numbers, dates
-    r"^([A-Za-z]+|[0-9]+)?([-_/+=]+([A-Za-z]+|[0-9]+)?)+$",  # words and numbers joined by marks
 )
+# Words and numbers joined by marks aren't secret either: a letter never stands next to a digit.
+JOINT, MIXED = r"[-_/+=]", r"[A-Za-z][0-9]|[0-9][A-Za-z]"
 
 
 def _weight(count: Column) -> Column:
@@ -73,7 +74,7 @@ def window_entropy(string: Column, window: int = WINDOW) -> Column:
 
 
 def _looks_random(string: Column) -> Column:
-    allowed = F.lit(False)
+    allowed = string.rlike(JOINT) & ~string.rlike(MIXED)
     for pattern in ALLOWED:
         allowed = allowed | string.rlike(pattern)
     bound = F.coalesce(*(F.when(string.rlike(pattern), F.lit(least)) for pattern, least in ENTROPY_BOUNDS))

@@ -81,3 +81,10 @@ def test_running_totals(spark):
     for n in (0, 255, 256, 700):
         assert row[f"n{n}"] == [sum(x * x for x in range(i + 1)) for i in range(n + 1)]
     assert row.none == [] and [tuple(s) for s in row.spans] == [(2, 3, "a"), (5, 6, "a")]
+
+
+def test_a_very_long_path_is_scanned(spark):
+    # Made up: more parts than a recursive match could follow, then a credential.
+    path, secret = "/".join(["part", "7"] * 100_000), "password=Xq7Lm2Vt9RkPz4"
+    row = secret_spans(find_secrets(documents(spark, [(1, f"{path} {secret}")]))).first()
+    assert row.n_assign == 1 and row.n_entropy == 0
