@@ -24,3 +24,9 @@ def documents(spark: SparkSession, rows: list[tuple]):
     return spark.createDataFrame(
         [(doc_id, text, "en", 1, "x", None) for doc_id, text in rows],
         "doc_id long, text string, lang string, n_words int, kept string, length string").repartition(3)
+
+
+#: Rows of every odd kind: null and empty texts, null and repeated ids, repeated rows, blanks, marks of a
+#: tokenizer (made up for the test, not control tokens of a real text) and a very long text.
+ODD_ROWS = [(3, prose(21, 700)), (1, None), (1, None), (2, ""), (None, "x  y\n\n z"), (None, None), (5, prose(22, 30)), (5, prose(23, 30)),
+            (6, "<|endoftext|> É 日本\t\r\n "), (-7, prose(24, 60_000)), (8, prose(25, 4000)), (8, prose(25, 4000))]
