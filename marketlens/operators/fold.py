@@ -1,108 +1,91 @@
 """Keyed merge of new record versions into a stored table (an upsert).
 
-Row-at-a-time ``INSERT ... ON CONFLICT DO UPDATE`` restated as one set
-operation. Versions of a conflict key are the row stored at first (if any),
-then each accepted record in ``(page_seq, pos)`` order. The merged row takes
-the entity's update columns from the last version and every other column
-from the first; where the entity stamps an update time, a key with more
-than one version gets the fetch time of its last version.
-
-Merged rows remember the places of their first and last version, so records
-may arrive in any order and any number of times: the result is that of one
-merge of all of them.
-
-Only stored rows whose key received a record take part in the shuffle: a
-left-semi join against the batch keys selects them, and all other stored
-rows pass through untouched.
+Row-at-a-time ``INSERT ... ON CONFLICT DO UPDATE`` restated as joins. The
+accepted records of a batch are first reduced to the first and the last version
+of each conflict key. Stored rows are then corrected, not regrouped: each takes
+the entity's update columns from its key's last version and keeps the others, so
+every stored row stays, also where several share a key. Keys that no stored row
+has become one new row each. Where the entity stamps an update time, a row with
+more than one version gets the fetch time of its last.
+
+Merged rows remember the places of their first and last version, so records may
+arrive in any order and any number of times: the result is that of one merge of
+all of them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ..schemas import Entity
 from ..session import apply_plan_conf
 
-SRC_STORED, SRC_RECORD = 0, 1
-# Where a merged row's first and last version came from; null for rows stored before any merge.
-PLACE = "struct<page_seq:bigint,pos:int,fetched_at:timestamp>"
+# Where a merged row's first and last version came from. The first is null for rows
+# stored before any merge, the last until a record corrects them.
+PLACE = "struct<fetched_at:timestamp,page_seq:bigint,pos:int>"
 PLACE_COLUMNS = ("_first_place", "_last_place")
 
 
-@dataclass
-class FoldResult:
-    merged: DataFrame       # the whole merged table, entity columns
-    touched: DataFrame      # one row per key that got a record: merged columns, version places, action, records, old_*
-    passthrough: DataFrame  # stored rows no record touched, unchanged, with version places
+def with_places(stored: DataFrame) -> DataFrame:
+    """Stored rows with the places of their versions, null where unknown."""
+    return stored.select("*", *[F.lit(None).cast(PLACE).alias(c) for c in PLACE_COLUMNS if c not in stored.columns])
 
 
-def _all_not_null(cols) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
+def _frozen(entity: Entity) -> list[str]:
+    return [c for c in entity.columns if c not in entity.key and c not in entity.update]
 
 
-def with_places(stored: DataFrame) -> DataFrame:
-    """Stored rows with the places of their versions, null where unknown."""
-    return stored.select("*", *[F.lit(None).cast(PLACE).alias(c) for c in PLACE_COLUMNS if c not in stored.columns])
+def key_versions(batch: DataFrame, entity: Entity) -> DataFrame:
+    """Per conflict key of ``batch`` (accepted records with page_seq, pos and fetched_at):
+    what its first and last version say, their places and the number of records."""
+    apply_plan_conf(batch.sparkSession)
+    order, place = F.struct("page_seq", "pos"), F.struct("fetched_at", "page_seq", "pos").cast(PLACE)
+    return batch.groupBy(*entity.key).agg(
+        F.min_by(F.struct(*_frozen(entity)), order).alias("first"), F.max_by(F.struct(*entity.update), order).alias("last"),
+        F.min_by(place, order).alias("first_at"), F.max_by(place, order).alias("last_at"), F.count("*").alias("records"))
 
 
-def keyed_fold(stored: DataFrame, batch: DataFrame, entity: Entity) -> FoldResult:
-    """Merge ``batch`` (accepted records with page_seq, pos, fetched_at and
-    the entity columns) into ``stored`` (the entity columns and, after earlier
-    merges, the places of their versions)."""
-    apply_plan_conf(stored.sparkSession)
-    key = list(entity.key)
-    update = list(entity.update)
-    stamp = entity.stamp
-    frozen = [c for c in entity.columns if c not in key and c not in update]
-    cols = entity.columns
-    stored_cols = [*cols, *PLACE_COLUMNS]
-    stored = with_places(stored)
-
-    keyed = stored.where(_all_not_null(key))
-    unkeyed = stored.where(~_all_not_null(key))  # never conflicts; passes through as is
-    batch_keys = batch.select(*key).distinct()
-    hit = keyed.join(batch_keys, key, "left_semi").select(*stored_cols)
-    miss = keyed.join(batch_keys, key, "left_anti").select(*stored_cols)
-
-    place = F.struct("page_seq", "pos", "fetched_at").cast(PLACE)
-    before_all = F.struct(F.lit(-1).alias("page_seq"), F.lit(-1).alias("pos"), F.lit(None).alias("fetched_at")).cast(PLACE)
-    versions = (hit.select(*cols, *[F.coalesce(c, before_all).alias(c) for c in PLACE_COLUMNS],
-                           F.lit(SRC_STORED).alias("_src"), F.xxhash64(*cols).alias("_tie"))
-                .unionByName(batch.select(*cols, *[place.alias(c) for c in PLACE_COLUMNS],
-                                          F.lit(SRC_RECORD).alias("_src"), F.lit(0).cast("long").alias("_tie"))))
-    # Stored rows that repeat a key tie; their content decides.
-    first, last = (F.struct(c, "_tie") for c in PLACE_COLUMNS)
-    stored_first = F.when(F.col("_src") == SRC_STORED, first)
-    grouped = versions.groupBy(*key).agg(
-        F.min_by(F.struct(*frozen), first).alias("_first"),
-        F.min_by(F.struct(*update), stored_first).alias("_old"),
-        F.max_by(F.struct(*update), last).alias("_last"),
-        F.min("_first_place").alias("_first_place"), F.max("_last_place").alias("_last_place"),
-        F.sum("_src").cast("long").alias("records"),
-        F.min("_src").alias("_min_src"))
+def merge_versions(stored: DataFrame, versions: DataFrame, entity: Entity) -> DataFrame:
+    """``stored`` (entity columns and, after earlier merges, version places) corrected by ``versions``."""
+    stored, key, stamp = with_places(stored), list(entity.key), entity.stamp
+    v = versions.select(*key, *[F.col(c).alias(f"_v_{c}") for c in ("first", "last", "first_at", "last_at")])
 
+    made_by_record = F.col("_first_place").isNotNull()
+    earlier = F.coalesce(made_by_record & (F.col("_v_first_at") < F.col("_first_place")), F.lit(False))
+    later = F.col("_v_last_at").isNotNull() & F.coalesce(F.col("_v_last_at") > F.col("_last_place"), F.lit(True))
     out = {c: F.col(c) for c in key}
-    out.update({c: F.col(f"_first.{c}") for c in frozen})
-    out.update({c: F.col(f"_last.{c}") for c in update})
+    out |= {c: F.when(earlier, F.col(f"_v_first.{c}")).otherwise(F.col(c)) for c in _frozen(entity)}
+    out |= {c: F.when(later, F.col(f"_v_last.{c}")).otherwise(F.col(c)) for c in entity.update}
+    first_place = F.when(earlier, F.col("_v_first_at")).otherwise(F.col("_first_place"))
+    last_place = F.when(later, F.col("_v_last_at")).otherwise(F.col("_last_place"))
     if stamp:
-        out[stamp] = (F.when(F.col("_first_place") != F.col("_last_place"), F.col("_last_place.fetched_at"))
-                      .otherwise(F.col(f"_first.{stamp}")))
-    was_stored = F.col("_min_src") == SRC_STORED
-    touched = grouped.select(
-        *[out[c].alias(c) for c in cols], *PLACE_COLUMNS,
-        F.when(was_stored, F.lit("updated")).otherwise(F.lit("inserted")).alias("action"),
-        "records", *[F.when(was_stored, F.col(f"_old.{c}")).alias(f"old_{c}") for c in update])
-    passthrough = miss.unionByName(unkeyed.select(*stored_cols))
-    merged = passthrough.select(*cols).unionByName(touched.select(*cols))
-    return FoldResult(merged=merged, touched=touched, passthrough=passthrough)
-
-
-def affected_keys(touched: DataFrame, entity: Entity) -> DataFrame:
+        several = last_place.isNotNull() & F.coalesce(first_place != last_place, F.lit(True))
+        out[stamp] = F.when(several, last_place["fetched_at"]).otherwise(out[stamp])
+    places = [first_place.alias("_first_place"), last_place.alias("_last_place")]
+    corrected = stored.join(v, key, "left").select(*[out[c].alias(c) for c in entity.columns], *places)
+
+    new = {c: F.col(c) for c in key} | {c: F.col(f"_v_first.{c}") for c in _frozen(entity)} | {
+        c: F.col(f"_v_last.{c}") for c in entity.update}
+    if stamp:
+        new[stamp] = F.when(F.col("_v_first_at") != F.col("_v_last_at"), F.col("_v_last_at.fetched_at")).otherwise(new[stamp])
+    added = v.join(stored.select(*key), key, "left_anti").select(
+        *[new[c].alias(c) for c in entity.columns], F.col("_v_first_at").alias("_first_place"), F.col("_v_last_at").alias("_last_place"))
+    return corrected.unionByName(added)
+
+
+def keyed_merge(stored: DataFrame, batch: DataFrame, entity: Entity) -> DataFrame:
+    """The whole merged table of ``stored`` rows and a ``batch`` of accepted records."""
+    return merge_versions(stored, key_versions(batch, entity), entity).select(*entity.columns)
+
+
+def key_actions(stored: DataFrame, versions: DataFrame, entity: Entity) -> DataFrame:
+    """Per key of ``versions``: the key, ``action`` (``inserted`` where ``stored`` lacks it, else ``updated``) and ``records``."""
+    keys, wanted = stored.select(*entity.key), [*entity.key, "records"]
+    return (versions.select(*wanted).join(keys, list(entity.key), "left_anti").withColumn("action", F.lit("inserted"))
+            .unionByName(versions.select(*wanted).join(keys, list(entity.key), "left_semi").withColumn("action", F.lit("updated"))))
+
+
+def affected_keys(actions: DataFrame, entity: Entity) -> DataFrame:
     """Keys a merge touched: table_name, id, key_time, condition_id,
     transaction_hash (trades only), action and the number of records."""
     if entity.name == "trades":
@@ -112,6 +95,6 @@ def affected_keys(touched: DataFrame, entity: Entity) -> DataFrame:
         id_col = "market_id" if entity.name == "markets" else "id"
         time_col = "created_at"
         cond = tx = F.lit(None).cast("string")
-    return touched.select(F.lit(entity.name).alias("table_name"), F.col(id_col).alias("id"),
+    return actions.select(F.lit(entity.name).alias("table_name"), F.col(id_col).alias("id"),
                           F.col(time_col).alias("key_time"), cond.alias("condition_id"),
                           tx.alias("transaction_hash"), "action", "records")

@@ -9,10 +9,12 @@ element as JSON text. One projection per entity, built from its declared fields.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions import json_fields as J
-from ..schemas import DERIVED, MARKET_EVENTS, TRADES, Entity
+from ..schemas import DERIVED, ENTITIES, MARKET_EVENTS, TRADES, Entity
 from ..session import apply_plan_conf
 
 MISSING_KEY = "missing_key"
@@ -22,28 +24,24 @@ BAD_PAGE = "bad_page"
 LABEL_CHARS = 100
 
 
-def normalize_records(records: DataFrame, entity: Entity) -> DataFrame:
-    """Typed rows for one entity's records, accepted and rejected alike.
-
-    Columns: page_seq, pos, fetched_at, the entity columns, _reason,
-    _label, _record. Filter on ``_reason IS NULL`` for the accepted rows.
+@cache
+def _projections(name: str) -> list[list]:
+    """The columns of an entity's four projections: members, member types, field values and flags, final columns.
 
-    Built as four projections (members, member types, field values and
-    flags, final columns) so each JSON member is looked up and typed once.
+    Each JSON member is looked up and typed once. Columns name what they read, so
+    one set serves every batch; building it takes thousands of calls to the JVM.
     """
-    apply_plan_conf(records.sparkSession)
+    entity = ENTITIES[name]
     fields = [f for f in entity.fields if f.kind != DERIVED]
     keys = sorted({f.json_key for f in fields} | set(entity.required)
                   | ({entity.label_key} if entity.label_key else set()))
     typed_keys = sorted({f.json_key for f in fields if J.needs_type(f)})
     base = ["page_seq", "pos", "fetched_at", "_record"]
 
-    members = (records.where(F.col("entity") == entity.feed)
-               .select("page_seq", "pos", "fetched_at", F.to_json("rec").alias("_record"),
-                       *[J.raw(F.col("rec"), k).alias(f"_r_{k}") for k in keys]))
-    typed = members.select("*", *[F.schema_of_variant(f"_r_{k}").alias(f"_t_{k}")
-                                  for k in typed_keys],
-                           *[J.is_present(F.col(f"_r_{k}")).alias(f"_p_{k}") for k in keys])
+    members = ["page_seq", "pos", "fetched_at", F.to_json("rec").alias("_record"),
+               *[J.raw(F.col("rec"), k).alias(f"_r_{k}") for k in keys]]
+    typed = ["*", *[F.schema_of_variant(f"_r_{k}").alias(f"_t_{k}") for k in typed_keys],
+             *[J.is_present(F.col(f"_r_{k}")).alias(f"_p_{k}") for k in keys]]
 
     def v(key):
         return F.col(f"_r_{key}")
@@ -78,7 +76,7 @@ def normalize_records(records: DataFrame, entity: Entity) -> DataFrame:
         label = F.lit(None).cast("string")
     if entity is TRADES:
         cols.append(v("timestamp").isNull().alias("_ts_absent"))
-    valued = typed.select(*base, *cols, missing.alias("_missing"), label.alias("_label"))
+    valued = [*base, *cols, missing.alias("_missing"), label.alias("_label")]
 
     final = {f.column: F.col(f"_v_{f.column}") for f in fields}
     if entity is TRADES:
@@ -100,10 +98,23 @@ def normalize_records(records: DataFrame, entity: Entity) -> DataFrame:
         if f.json_key in entity.required:
             missing = missing | (F.col(f"_v_{f.column}").isNull() & ~F.col(f"_b_{f.column}"))
     reason = F.when(missing, F.lit(MISSING_KEY)).when(bad_any, F.lit(BAD_VALUE))
-    return valued.select(
+    return [members, typed, valued, [
         "page_seq", "pos", "fetched_at",
         *[final[f.column].cast(f.dtype).alias(f.column) for f in entity.fields],
-        reason.alias("_reason"), "_label", "_record")
+        reason.alias("_reason"), "_label", "_record"]]
+
+
+def normalize_records(records: DataFrame, entity: Entity) -> DataFrame:
+    """Typed rows for one entity's records, accepted and rejected alike.
+
+    Columns: page_seq, pos, fetched_at, the entity columns, _reason,
+    _label, _record. Filter on ``_reason IS NULL`` for the accepted rows.
+    """
+    apply_plan_conf(records.sparkSession)
+    rows = records.where(F.col("entity") == entity.feed)
+    for columns in _projections(entity.name):
+        rows = rows.select(*columns)
+    return rows
 
 
 def accepted(normalized: DataFrame, entity: Entity, keep_order: bool = True) -> DataFrame:

@@ -3,20 +3,21 @@ the stored tables with the same keyed merge as feed ingest.
 
 Export rows take the place of feed records: versions are ordered by
 ``(export_id, line)`` after the stored row, and ``exported_at`` stands in
-for a page's fetch time.
+for a page's fetch time. Pages fetched before an export that are applied again
+later therefore leave its corrections alone.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators.fold import keyed_fold
+from ..operators.fold import key_versions, keyed_merge, merge_versions, with_places
 from ..schemas import MARKETS, TRADES, Entity
 from ..session import apply_plan_conf, run_dir
 from ..sources.csv_exports import ExportLoad, load_market_exports, load_trade_exports
 from ..sources.tables import read_csv_exports
 from .ingest import seeded_store
-from .store import trade_date
+from .store import TableStore, date_part
 
 EXPORT_REJECTS = "export_rejects"
 
@@ -38,20 +39,29 @@ def merge_trade_exports(stored: DataFrame, load: ExportLoad) -> DataFrame:
     """Stored trades merged with export rows; export rows with a null key
     part never conflict and are added as they are."""
     rows = as_versions(load.rows, TRADES)
-    keyed = rows.where(_all_keys(TRADES))
     unkeyed = rows.where(~_all_keys(TRADES)).select(*TRADES.columns)
-    return keyed_fold(stored.unionByName(unkeyed), keyed, TRADES).merged
+    return keyed_merge(stored, rows.where(_all_keys(TRADES)), TRADES).unionByName(unkeyed)
 
 
-def merge_market_exports(stored: DataFrame, load: ExportLoad) -> tuple[DataFrame, DataFrame]:
-    """Stored markets merged with export rows. Rows without a market id or
-    creation time cannot be keyed and are rejected. Returns (merged, rejects)."""
-    rows = as_versions(load.rows, MARKETS)
+def market_export_rejects(load: ExportLoad) -> DataFrame:
+    """What can't be read, and markets without an id or creation time, which can't be keyed, with their raw text."""
     missing = load.rows.where(~_all_keys(MARKETS)).select(
-        "export_id", "line", F.lit("missing_key").alias("reason"),
-        F.lit(None).cast("string").alias("record"))
-    merged = keyed_fold(stored, rows.where(_all_keys(MARKETS)), MARKETS).merged
-    return merged, load.rejects.unionByName(missing)
+        "export_id", "line", F.lit("missing_key").alias("reason"), "record")
+    return load.rejects.unionByName(missing)
+
+
+def merge_exports_into(store: TableStore, entity: Entity, load: ExportLoad, rejects: DataFrame) -> None:
+    """Merge export rows into the store's table and keep its rejects. Only the dates of their keys are read and written."""
+    run = store.new_run()
+    rows = store.stage(run, "export_rows", as_versions(load.rows, entity))
+    versions = store.stage(run, "export_versions", key_versions(rows.where(_all_keys(entity)), entity))
+    dates = [row.part for row in rows.select(date_part(entity.name).alias("part")).distinct().collect()]
+    merged = merge_versions(store.read(entity.name, dates, places=True), versions, entity)
+    if entity is TRADES:
+        merged = merged.unionByName(with_places(rows.where(~_all_keys(entity)).select(*entity.columns)))
+    store.write(run, entity.name, merged)
+    store.write(run, EXPORT_REJECTS, rejects)
+    store.commit(run)
 
 
 # ---------------------------------------------------------------- jobs over a folder
@@ -72,29 +82,15 @@ def load_market_exports_job(spark: SparkSession, folder: str) -> DataFrame:
     return load.rows.select("export_id", "line", *MARKETS.columns)
 
 
-def _commit_backfill(store, entity, merged, rejects) -> DataFrame:
-    """Stage merged rows and rejects, then commit them."""
-    run = store.new_run()
-    store.stage(run, EXPORT_REJECTS, rejects)
-    store.stage(run, entity.name, merged)
-    store.commit(run, [entity.name, EXPORT_REJECTS])
-    return store.read(entity.name)
-
-
 def merge_trade_exports_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill trades: only the UTC trade dates the exports touch are read,
-    merged and rewritten."""
     apply_plan_conf(spark)
-    store = seeded_store(spark, folder, ["trades"])
-    load = load_trade_exports(read_csv_exports(spark, folder))
-    dates = [r[0] for r in load.rows.select(trade_date().alias("d")).distinct().collect()]
-    merged = merge_trade_exports(store.read_trade_dates(dates), load)
-    return _commit_backfill(store, TRADES, merged, load.rejects)
+    store, load = seeded_store(spark, folder, ["trades"]), load_trade_exports(read_csv_exports(spark, folder))
+    merge_exports_into(store, TRADES, load, load.rejects)
+    return store.read("trades")
 
 
 def merge_market_exports_job(spark: SparkSession, folder: str) -> DataFrame:
     apply_plan_conf(spark)
-    store = seeded_store(spark, folder, ["markets"])
-    merged, rejects = merge_market_exports(store.read("markets"),
-                                           load_market_exports(read_csv_exports(spark, folder)))
-    return _commit_backfill(store, MARKETS, merged, rejects)
+    store, load = seeded_store(spark, folder, ["markets"]), load_market_exports(read_csv_exports(spark, folder))
+    merge_exports_into(store, MARKETS, load, market_export_rejects(load))
+    return store.read("markets")

@@ -1,7 +1,7 @@
 """Batch ingest of fetched feed pages into the stored tables.
 
 pages -> unwrap -> route by feed name -> normalize per entity -> split off
-rejects -> keyed merge -> staged, then committed, tables.
+rejects -> keyed merge of the touched dates -> one commit for all tables.
 
 Every fetched page and record is accounted for: a record is accepted or
 rejected (``received = accepted + rejected``), and every reject keeps its
@@ -17,14 +17,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators.fold import affected_keys, keyed_fold
+from ..operators.fold import affected_keys, key_actions, key_versions, merge_versions
+from ..operators.components import staged
 from ..operators.normalize import (BAD_PAGE, UNKNOWN_ENTITY, accepted, normalize_records,
                                    rejected)
 from ..schemas import ENTITIES, ENTITY_BY_FEED, MARKETS, PAGE_SIZE, TRADES, Entity
 from ..session import reliable_checkpoint, run_dir
 from ..sources.feed import page_records, parsed_pages
 from ..sources.tables import read_feed_pages, read_stored, read_table
-from .store import REJECTS, TableStore, trade_date
+from .store import TableStore, date_part
 
 REJECT_COLUMNS = ["page_seq", "pos", "entity", "reason", "label", "record"]
 KNOWN_FEEDS = list(ENTITY_BY_FEED)
@@ -128,18 +129,14 @@ def normalize_entity(pages: DataFrame, entity: Entity) -> DataFrame:
 
 # ---------------------------------------------------------------- merges without writing
 
-def fold_entity(stored: DataFrame, pages: DataFrame, entity: Entity, batch: FeedBatch | None = None):
-    batch = batch or FeedBatch(pages, stage=False)
-    return keyed_fold(stored, batch.accepted(entity), entity)
-
-
 def upsert_affected_keys(stored: dict[str, DataFrame], pages: DataFrame) -> DataFrame:
     """Keys each table's merge touched, inserted or updated, with the number
     of records per key."""
     batch = FeedBatch(pages)
     out = None
     for e in ENTITIES.values():
-        keys = affected_keys(fold_entity(stored[e.name], pages, e, batch).touched, e)
+        versions = staged(key_versions(batch.accepted(e), e), f"versions-{e.name}")
+        keys = affected_keys(key_actions(stored[e.name], versions, e), e)
         out = keys if out is None else out.unionByName(keys)
     return out
 
@@ -150,43 +147,43 @@ STATUS_FLAGS = ("active", "closed", "archived", "accepting_orders")
 def market_status_changes(markets: DataFrame, pages: DataFrame) -> DataFrame:
     """Stored markets whose status flags a feed merge changed (null against
     a value counts as a change), with old and new values."""
-    touched = fold_entity(markets, pages, MARKETS).touched.where(F.col("action") == "updated")
+    versions = key_versions(FeedBatch(pages, stage=False).accepted(MARKETS), MARKETS).select(*MARKETS.key, "last")
     changed = F.lit(False)
     for c in STATUS_FLAGS:
-        changed = changed | ~F.col(f"old_{c}").eqNullSafe(F.col(c))
-    return touched.where(changed).select(
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"last.{c}"))
+    return markets.join(versions, list(MARKETS.key)).where(changed).select(
         "market_id", "created_at", "market_slug",
-        *[x for c in STATUS_FLAGS for x in (F.col(f"old_{c}").alias(f"old_{c}"),
-                                             F.col(c).alias(f"new_{c}"))])
+        *[x for c in STATUS_FLAGS for x in (F.col(c).alias(f"old_{c}"), F.col(f"last.{c}").alias(f"new_{c}"))])
 
 
 # ---------------------------------------------------------------- merges into a store
 
-def merge_into_store(store: TableStore, run: str, entity: Entity, batch_rows: DataFrame):
-    """Fold accepted rows into the store's table and stage the result.
+def merge_into_store(store: TableStore, run: str, entity: Entity, batch_rows: DataFrame) -> DataFrame:
+    """Merge accepted rows into the store's table; returns the keys they touch, with their action.
 
-    Trades are merged only against the stored UTC dates the batch touches;
-    other dates are neither read nor rewritten. Returns the staged affected keys.
+    Only the UTC dates of the batch's keys are read and written. They are few, so the driver may hold them.
     """
-    if entity is TRADES:
-        dates = [r[0] for r in batch_rows.select(trade_date().alias("d")).distinct().collect()]
-        stored = store.read_trade_dates(dates, places=True)
-    else:
-        stored = store.read(entity.name, places=True)
-    fold = keyed_fold(stored, batch_rows, entity)
-    # Stage the merged keys once; the merged table reuses them.
-    touched = store.stage(run, f"touched_{entity.name}", fold.touched)
-    store.stage(run, entity.name, fold.passthrough.unionByName(touched.select(*fold.passthrough.columns)))
-    return touched
+    versions = store.stage(run, f"versions_{entity.name}", key_versions(batch_rows, entity))
+    dates = [row.part for row in versions.select(date_part(entity.name).alias("part")).distinct().collect()]
+    stored = store.read(entity.name, dates, places=True)
+    store.write(run, entity.name, merge_versions(stored, versions, entity))
+    return key_actions(stored, versions, entity)
+
 
+def page_label(pages: DataFrame) -> str:
+    """A name for a set of pages, the same whenever they are loaded."""
+    n, first, last, mix = pages.agg(F.count("*"), F.min("page_seq"), F.max("page_seq"), F.bit_xor(F.xxhash64("page_seq"))).first()
+    return f"{n}-{first}-{last}-{mix}"
 
-def ingest_pages(store: TableStore, pages: DataFrame,
-                 entities: list[Entity] | None = None) -> DataFrame:
+
+def ingest_pages(store: TableStore, pages: DataFrame, entities: list[Entity] | None = None,
+                 label: str | None = None) -> DataFrame:
     """Load pages into the store; returns per-feed counts.
 
-    All merged tables, rejects and counts are staged first, then committed,
-    so a failure before the commit leaves the stored tables as they were,
-    and a rerun on the same pages yields the same tables.
+    All merged tables change with one commit, so a failure before it leaves the
+    stored tables as they were, and a rerun on the same pages yields the same
+    tables. Rejects are kept under ``label``, those of a rerun in place of its
+    first run's. The counts are computed when they are read.
     """
     entities = entities or list(ENTITIES.values())
     run = store.new_run()
@@ -197,17 +194,9 @@ def ingest_pages(store: TableStore, pages: DataFrame,
     for e in entities:
         batch.pin(e, store.stage(run, f"normalized_{e.name}", batch.normalized(e)))
         affected[e.name] = merge_into_store(store, run, e, batch.accepted(e))
-
-    # Rejects: replace any earlier rejects of the same pages, keep the rest.
-    new_rejects = batch.rejects()
-    if store.exists(REJECTS):
-        old = store.read(REJECTS).join(pages.select("page_seq"), "page_seq", "left_anti")
-        new_rejects = old.select(*REJECT_COLUMNS).unionByName(new_rejects)
-    store.stage(run, REJECTS, new_rejects)
-
-    counts = store.stage(run, "ingest_counts", _feed_counts(batch, affected))
-    store.commit(run, [*(e.name for e in entities), REJECTS])
-    return counts
+    store.write_rejects(label or page_label(pages), batch.rejects())
+    store.commit(run)
+    return _feed_counts(batch, affected)
 
 
 def _feed_counts(batch: FeedBatch, affected: dict[str, DataFrame]) -> DataFrame:
@@ -240,7 +229,7 @@ def _feed_counts(batch: FeedBatch, affected: dict[str, DataFrame]) -> DataFrame:
 
 
 def seeded_store(spark: SparkSession, folder: str, names: list[str] | None = None) -> TableStore:
-    """A new store under the shared folder, loaded with the folder's tables."""
+    """A new store under the shared folder that starts from the folder's tables."""
     store = TableStore(spark, run_dir(spark, "store"))
     stored = read_stored(spark, folder)
     store.seed({n: df for n, df in stored.items() if names is None or n in names})
@@ -287,7 +276,10 @@ def market_status_changes_job(spark, folder):
 
 
 def quarantine_rejects_job(spark, folder):
-    return quarantine_rejects(read_feed_pages(spark, folder))
+    """Write the rejects of all pages to a store's reject table and return it."""
+    store, pages = TableStore(spark, run_dir(spark, "store")), read_feed_pages(spark, folder)
+    store.write_rejects(page_label(pages), quarantine_rejects(pages))
+    return store.read_rejects()
 
 
 def reject_reasons_job(spark, folder):

@@ -20,11 +20,11 @@ def refresh_whale_reports(store, pages: DataFrame) -> DataFrame:
     share percent)."""
     entities = [ENTITIES["trades"], ENTITIES["markets"]]
     ingest_pages(store, pages.where(F.col("entity").isin("trades", "markets")), entities)
-    trades, markets = store.read_trades_partitioned(), store.read("markets")
+    trades, markets = store.read("trades"), store.read("markets")
     run = store.new_run()
-    store.stage(run, "whale_trades", whales.whale_trades(trades, markets))
-    store.stage(run, "whale_positions", whales.whale_positions(trades, markets))
-    store.commit(run, ["whale_trades", "whale_positions"])
+    store.write(run, "whale_trades", whales.whale_trades(trades, markets))
+    store.write(run, "whale_positions", whales.whale_positions(trades, markets))
+    store.commit(run)
     wt, wp = store.read("whale_trades"), store.read("whale_positions")
     value = "decimal(38,12)"
     return (wt.select(F.lit("trades").alias("report"), "proxy_wallet", "market_slug", "side",

@@ -79,12 +79,13 @@ def arbitrage_gaps(trades: DataFrame, markets: DataFrame,
                    tolerance: float = ARBITRAGE_TOLERANCE) -> DataFrame:
     """Per market slug and UTC hour: the last traded price of outcome 0 and
     of outcome 1 in that hour; rows where their sum differs from one by more
-    than ``tolerance``. Only markets listing two outcomes are considered."""
+    than ``tolerance``. Only markets listing two outcomes are considered.
+    Trades of unknown time are left out."""
     binary = (markets.where(F.col("market_slug").isNotNull()
                       & (F.size(F.try_variant_get(F.try_parse_json("outcomes"), "$",
                                                   "array<string>")) == 2))
         .select(F.col("market_slug").alias("slug")).distinct())
-    t = (trades.where(F.col("price").isNotNull() & F.col("outcome_index").isin(0, 1))
+    t = (trades.where(F.col("price").isNotNull() & F.col("outcome_index").isin(0, 1) & F.col("timestamp").isNotNull())
          .join(binary, "slug", "left_semi")
          .withColumn("hour", utc_hour("trade_time")))
     last = (t.groupBy("slug", "hour")

@@ -1,162 +1,183 @@
-"""A folder of merged tables with staged, repeatable commits.
+"""A folder of merged tables, of which a run replaces only the parts it touched.
 
-Layout under ``root``:
+Tables are kept in parts: stored entities by their key's UTC time, others as
+their writer chooses. Layout under ``root``:
 
-* ``trades/``: Parquet partitioned by ``trade_date`` (the UTC date of
-  ``trade_time``), so a merge rewrites only the dates it touched;
-* ``markets/``, ``market_events/``, ``tags/``: Parquet;
-* ``rejects/``: records and pages that could not be loaded;
-* ``_staging/<run>/``: a run's merged rows, written before any table changes;
-* ``_commits/<run>``: written once all of a run's rows are staged, it lists the
-  tables they replace; ``<run>.done`` follows when all have been replaced.
+* ``data/<run>/<table>/part=<part>/``: rows that a run wrote, never changed again;
+* ``commits/<number>``: where every part of every table is since that commit;
+* ``rejects/batch=<label>/``: what one batch of pages couldn't load.
 
-A run that fails before its commit record leaves the tables as they were. One
-that fails later is finished from its staged rows when the store is next opened.
+A run writes its parts first and then adds one commit file by renaming it into
+place. Until then readers see the tables as they were, and a run that stops
+early leaves only files that no commit names. Tables given to ``seed`` are read
+where the store has no part of its own; they are neither copied nor changed.
 
 Writers are assumed to be one at a time; this is not a table format.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import uuid
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.times import utc_date
 from ..operators.fold import PLACE_COLUMNS, with_places
 from ..schemas import ENTITIES
 
-PARTITION_COL = "trade_date"
-REJECTS = "rejects"
+WHOLE, NO_DATE = "all", "none"
+# Characters of the date that name a part: a day, or a month or year for tables with few rows a day.
+PART_CHARS = {"trades": 10, "market_events": 10, "markets": 7, "tags": 4}
+REJECTS_SCHEMA = "page_seq long, pos int, entity string, reason string, label string, record string"
 
 
-def trade_date(col: str = "trade_time"):
-    """UTC calendar date of an instant, whatever the session time zone."""
-    return utc_date(col)
+def key_time(name: str) -> str:
+    """The time column in an entity's conflict key."""
+    return "trade_time" if name == "trades" else "created_at"
+
+
+def date_part(name: str) -> Column:
+    """The part of a stored entity that a row belongs to: its key's UTC date, month or year."""
+    return F.coalesce(F.substring(utc_date(key_time(name)).cast("string"), 1, PART_CHARS[name]), F.lit(NO_DATE))
+
+
+def _first_day(part: str) -> dt.datetime:
+    return dt.datetime.fromisoformat((part + "-01-01")[:10]).replace(tzinfo=dt.timezone.utc)
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._finish_commits()
+        self.spark, self.root = spark, root.rstrip("/")
+        self._seeds: dict[str, DataFrame] = {}
+        # Folders that this object wrote: scratch, current parts, and parts replaced by its last commit.
+        self._scratch, self._written, self._replaced = [], set(), []
+        self._pending: dict[str, dict] = {}  # parts written by runs that aren't committed yet
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    # ------------------------------------------------------------ commits
 
     def _file(self, path: str):
         """A Hadoop path and its file system, so that any storage Spark writes to will do."""
         found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return found, found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def exists(self, name: str) -> bool:
-        path, files = self._file(self.path(name))
-        return files.exists(path)
-
-    def _scan(self, name: str, path: str) -> DataFrame:
-        entity = ENTITIES.get(name)
-        if entity is None:
-            return self.spark.read.parquet(path)
-        # Files from before a merge lack the version places, so the schema is given.
-        schema = StructType(with_places(self.spark.createDataFrame([], entity.schema)).schema.fields)
-        if name == "trades":
-            schema = schema.add(PARTITION_COL, DateType())
-        return self.spark.read.schema(schema).parquet(path)
-
-    def read(self, name: str, places: bool = False) -> DataFrame:
-        """A stored table; with ``places``, also where its rows' versions came from."""
-        df = self._scan(name, self.path(name))
-        entity = ENTITIES.get(name)
-        return df.select(*entity.columns, *(PLACE_COLUMNS if places else ())) if entity else df
-
-    def read_trades_partitioned(self) -> DataFrame:
-        """Stored trades with their ``trade_date`` partition column, so
-        time-range reports can prune date partitions."""
-        return self._scan("trades", self.path("trades")).select(*ENTITIES["trades"].columns, PARTITION_COL)
-
-    def read_trade_dates(self, dates: list, places: bool = False) -> DataFrame:
-        """Stored trades of the given UTC dates only (partition pruning); None stands for no date."""
-        wanted = F.col(PARTITION_COL).isin([d for d in dates if d is not None])
-        if None in dates:
-            wanted = wanted | F.col(PARTITION_COL).isNull()
-        return self._scan("trades", self.path("trades")).where(wanted).select(
-            *ENTITIES["trades"].columns, *(PLACE_COLUMNS if places else ()))
+    def _names(self, path: str) -> list[str]:
+        folder, files = self._file(path)
+        return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+
+    def _state(self) -> tuple[int, dict]:
+        """The last commit's number and what it says."""
+        last = max((int(name) for name in self._names(f"{self.root}/commits") if name.isdigit()), default=0)
+        if not last:
+            return 0, {"tables": {}, "notes": {}}
+        return last, json.loads(self.spark.read.text(f"{self.root}/commits/{last:012}", wholetext=True).first()[0])
+
+    def commit(self, run: str, notes: dict | None = None) -> None:
+        """Make all parts that ``run`` wrote current at once, with ``notes`` to be kept beside them."""
+        number, state = self._state()
+        replaced = []
+        for name, (schema, parts) in self._pending.pop(run, {}).items():
+            before = state["tables"].get(name, {"parts": {}})["parts"]
+            replaced += [self._part_path(before[part], name, part) for part in parts if before.get(part)]
+            state["tables"][name] = {"schema": schema, "parts": before | parts}
+        state["notes"] |= notes or {}
+        draft, files = self._file(f"{self.root}/commits/_{run}")
+        out = files.create(draft)
+        try:
+            out.write(bytearray(json.dumps(state), "utf-8"))
+        finally:
+            out.close()
+        if not files.rename(draft, self._file(f"{self.root}/commits/{number + 1:012}")[0]):
+            raise IOError(f"can't record the commit of run {run}")
+        self._replaced.append([path for path in replaced if path in self._written])
 
-    def seed(self, tables: dict[str, DataFrame]) -> None:
-        """Initial load of tables that do not exist yet."""
-        for name, df in tables.items():
-            if not self.exists(name):
-                self._write(name, df, self.path(name))
+    def note(self, name: str):
+        """What the last commit with a note of this name said; None if there was none."""
+        return self._state()[1]["notes"].get(name)
 
-    def new_run(self) -> str:
-        return uuid.uuid4().hex[:12]
+    def tidy(self) -> None:
+        """Delete this object's scratch rows and the parts of its own that an earlier commit than its last replaced.
 
-    def _staged(self, run: str, name: str) -> str:
-        return f"{self.root}/_staging/{run}/{name}"
-
-    def stage(self, run: str, name: str, df: DataFrame) -> DataFrame:
-        """Write a run's rows for ``name`` to staging and read them back."""
-        self._write(name, df, self._staged(run, name))
-        return self.spark.read.schema(df.schema).parquet(self._staged(run, name))
-
-    def commit(self, run: str, names: list[str]) -> None:
-        """Replace the named tables' content with the run's staged rows, all or
-        none of them. For trades only the staged dates are replaced."""
-        record, files = self._file(f"{self.root}/_commits/{run}")
-        draft, _ = self._file(f"{self.root}/_commits/_{run}")
-        self._note(draft, files, "\n".join(names))
-        if not files.rename(draft, record):
-            raise IOError(f"can't record the commit of run {run}")
-        self._apply(run, names)
+        For writers that run on and on; rows read before the last commit can't be read afterwards.
+        """
+        paths, self._scratch = self._scratch, []
+        while len(self._replaced) > 1:
+            paths += self._replaced.pop(0)
+        for path in paths:
+            folder, files = self._file(path)
+            files.delete(folder, True)
 
-    def _note(self, path, files, text: str) -> None:
-        out = files.create(path)
-        try:
-            out.write(bytearray(text, "utf-8"))
-        finally:
-            out.close()
+    # ------------------------------------------------------------ tables
 
-    def _apply(self, run: str, names: list[str]) -> None:
-        for name in names:
-            # An empty table of trades has no dates to replace, and no files.
-            staged = self._scan(name, self._staged(run, name))
-            writer = staged.write.mode("overwrite")
-            if name == "trades":  # staged by date already
-                writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COL)
-            else:
-                writer = writer.option("partitionOverwriteMode", "static")
-            writer.parquet(self.path(name))
-        done, files = self._file(f"{self.root}/_commits/{run}.done")
-        self._note(done, files, "")
-
-    def _finish_commits(self) -> None:
-        """Apply commits that an earlier writer recorded but didn't finish."""
-        folder, files = self._file(f"{self.root}/_commits")
-        if not files.exists(folder):
-            return
-        found = sorted((f.getModificationTime(), f.getPath().getName()) for f in files.listStatus(folder))
-        names = {name for _, name in found}
-        for _, run in found:
-            if not run.startswith("_") and not run.endswith(".done") and f"{run}.done" not in names:
-                self._apply(run, [r.value for r in self.spark.read.text(f"{self.root}/_commits/{run}").collect()])
-
-    def _write(self, name: str, df: DataFrame, path: str) -> None:
-        if name == "trades":
-            if PARTITION_COL not in df.columns:
-                df = df.withColumn(PARTITION_COL, trade_date())
-            _write_by_date(df, path)
-        else:
-            df.write.mode("overwrite").parquet(path)
+    def _part_path(self, run: str, name: str, part: str) -> str:
+        return f"{self.root}/data/{run}/{name}/part={part}"
 
+    def seed(self, tables: dict[str, DataFrame]) -> None:
+        """Tables to start from."""
+        self._seeds |= tables
 
-def _write_by_date(df: DataFrame, path: str) -> None:
-    """Write trades partitioned by UTC date, replacing only the dates present.
+    def exists(self, name: str) -> bool:
+        return name in self._seeds or name in self._state()[1]["tables"]
+
+    def _seed_rows(self, name: str, own: Collection[str], parts: Collection[str] | None) -> DataFrame:
+        rows, part, time = self._seeds[name], date_part(name), F.col(key_time(name))
+        if parts is not None:
+            days = sorted(_first_day(p) for p in parts if p != NO_DATE)
+            if days and NO_DATE not in parts:  # plain bounds reach the scan
+                span = {10: 1, 7: 31, 4: 366}[PART_CHARS[name]]
+                rows = rows.where((time >= F.lit(days[0])) & (time < F.lit(days[-1] + dt.timedelta(days=span))))
+            rows = rows.where(part.isin(list(parts)))
+        return rows.where(~part.isin(list(own))) if own else rows
+
+    def read(self, name: str, parts: Collection[str] | None = None, places: bool = False) -> DataFrame:
+        """A table, or some ``parts`` of it; with ``places``, also where its rows' versions came from."""
+        entity, entry = ENTITIES.get(name), self._state()[1]["tables"].get(name)
+        own = entry["parts"] if entry else {}
+        paths = [self._part_path(run, name, part) for part, run in own.items() if run and (parts is None or part in parts)]
+        found = None
+        if entry:
+            schema = StructType.fromJson(json.loads(entry["schema"]))
+            found = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        if name in self._seeds:
+            seeds = with_places(self._seed_rows(name, own, parts))
+            found = seeds if found is None else found.unionByName(seeds)
+        return found.select(*entity.columns, *(PLACE_COLUMNS if places else ())) if entity else found
 
-    Rows are range-partitioned on (date, time) first, so each task writes a
-    contiguous run of dates (few files per date) and a hot date is still
-    split over several tasks.
-    """
-    (df.repartitionByRange(PARTITION_COL, "trade_time")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COL).parquet(path))
+    def new_run(self) -> str:
+        return uuid.uuid4().hex[:12]
+
+    def write(self, run: str, name: str, rows: DataFrame, part: Column | None = None, touched: Collection[str] = ()) -> None:
+        """Write a run's rows as whole parts; ``touched`` parts without rows become empty."""
+        schema = rows.schema.json()
+        if name in ENTITIES:
+            # A range of dates and times for each task: few files a date, and a hot date is split.
+            rows = rows.withColumn("part", date_part(name)).repartitionByRange("part", key_time(name))
+        else:
+            rows = rows.withColumn("part", F.lit(WHOLE) if part is None else part.cast("string"))
+        rows.write.partitionBy("part").parquet(f"{self.root}/data/{run}/{name}")
+        written = [n.removeprefix("part=") for n in self._names(f"{self.root}/data/{run}/{name}") if n.startswith("part=")]
+        self._written |= {self._part_path(run, name, p) for p in written}
+        touched = [WHOLE] if part is None and name not in ENTITIES else touched
+        self._pending.setdefault(run, {})[name] = (schema, {p: None for p in touched} | {p: run for p in written})
+
+    def stage(self, run: str, name: str, rows: DataFrame) -> DataFrame:
+        """Write rows that a run uses more than once and read them back."""
+        path = f"{self.root}/data/{run}/_{name}"
+        rows.write.parquet(path)
+        self._scratch.append(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    # ------------------------------------------------------------ rejects
+
+    def write_rejects(self, label: str, rejects: DataFrame) -> None:
+        """Keep what a batch couldn't load; the same batch written again replaces its own."""
+        rejects.write.mode("overwrite").parquet(f"{self.root}/rejects/batch={label}")
+
+    def read_rejects(self) -> DataFrame:
+        """Everything set aside so far, once for each page and position."""
+        if not self._names(f"{self.root}/rejects"):
+            return self.spark.createDataFrame([], REJECTS_SCHEMA)
+        return self.spark.read.schema(REJECTS_SCHEMA).parquet(f"{self.root}/rejects").drop("batch").dropDuplicates(["page_seq", "pos"])

@@ -46,17 +46,8 @@ def in_range(col: str, start, end):
 
 
 def within(trades: DataFrame, start, end) -> DataFrame:
-    """Trades with trade_time in [start, end]. When the trades carry their
-    UTC ``trade_date`` partition column, the same bound on it prunes whole
-    date partitions before any file is opened."""
-    out = trades.where(in_range("trade_time", start, end))
-    if "trade_date" in trades.columns:
-        out = out.where(F.col("trade_date").between(F.lit(_utc_date(start)), F.lit(_utc_date(end))))
-    return out
-
-
-def _utc_date(t):
-    return t.astimezone(UTC).date() if t.tzinfo else t.date()
+    """Trades with trade_time in [start, end]."""
+    return trades.where(in_range("trade_time", start, end))
 
 
 def valued_trades(trades: DataFrame) -> DataFrame:
@@ -184,32 +175,31 @@ def latest_wallet_profiles(trades: DataFrame) -> DataFrame:
                       F.col("trade_time").alias("last_trade_time"), "trades")
 
 
-def whale_positions(trades: DataFrame, markets: DataFrame, start=DEFAULT_START,
-                    end=DEFAULT_END, min_share_percent: float = DEFAULT_MIN_SHARE) -> DataFrame:
-    """Positions above ``min_share_percent`` of their market's lifetime
-    volume, sorted by share then position, both descending."""
-    positions = (wallet_positions(trades, start, end)
-                 .where(F.col("proxy_wallet").isNotNull())
-                 .select("proxy_wallet", "slug", "side", "outcome",
-                         F.col("volume").alias("user_position_volume")))
+def outsized_positions(positions: DataFrame, markets: DataFrame, min_share_percent: float = DEFAULT_MIN_SHARE) -> DataFrame:
+    """Those of ``wallet_positions`` that exceed a share of their market's lifetime volume, with the market's name."""
     # Markets without positive volume drop out before any division.
     live = (markets.where(F.col("volume_num") > 0).select(
-        "market_slug", F.col("question").alias("market_name"), "volume_num"))
-    judged = (positions.join(live, F.col("slug") == F.col("market_slug"))
-              .where(exceeds_share(F.col("user_position_volume"), F.col("volume_num"),
-                                   min_share_percent)))
+        "market_slug", F.col("question").alias("market_name"), F.col("volume_num").alias("total_market_volume")))
+    volume, total = F.col("volume"), F.col("total_market_volume")
+    return (positions.where(F.col("proxy_wallet").isNotNull()).join(live, F.col("slug") == F.col("market_slug"))
+            .where(exceeds_share(volume, total, min_share_percent))
+            .select("proxy_wallet", "market_name", "market_slug", "side", "outcome", volume.alias("user_position_volume"),
+                    "total_market_volume", share_percent(volume, total).alias("position_market_share_percent")))
+
+
+def with_profiles(outsized: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The report: outsized positions with their wallet's name, by share, then position, both descending."""
+    return (outsized.join(profiles.select("proxy_wallet", "name", "pseudonym"), "proxy_wallet").select(*WHALE_POSITION_COLUMNS)
+            .orderBy(F.col("position_market_share_percent").desc(), F.col("user_position_volume").desc()))
+
+
+def whale_positions(trades: DataFrame, markets: DataFrame, start=DEFAULT_START,
+                    end=DEFAULT_END, min_share_percent: float = DEFAULT_MIN_SHARE) -> DataFrame:
+    """Positions above ``min_share_percent`` of their market's lifetime volume."""
+    outsized = outsized_positions(wallet_positions(trades, start, end), markets, min_share_percent)
     # Profiles are needed only for wallets that passed the share test.
-    flagged = judged.select("proxy_wallet").distinct()
-    profiles = latest_wallet_profiles(trades.join(flagged, "proxy_wallet", "left_semi")).select(
-        "proxy_wallet", "name", "pseudonym")
-    out = judged.join(profiles, "proxy_wallet").select(
-        "proxy_wallet", "name", "pseudonym", "market_name",
-        F.col("slug").alias("market_slug"), "side", "outcome", "user_position_volume",
-        F.col("volume_num").alias("total_market_volume"),
-        share_percent(F.col("user_position_volume"), F.col("volume_num"))
-        .alias("position_market_share_percent"))
-    return out.orderBy(F.col("position_market_share_percent").desc(),
-                       F.col("user_position_volume").desc())
+    flagged = outsized.select("proxy_wallet").distinct()
+    return with_profiles(outsized, latest_wallet_profiles(trades.join(flagged, "proxy_wallet", "left_semi")))
 
 
 # ---------------------------------------------------------------- enrichment

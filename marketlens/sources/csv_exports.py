@@ -39,7 +39,7 @@ CORRUPT = "_corrupt_record"
 
 @dataclass
 class ExportLoad:
-    rows: DataFrame      # export_id, line, typed entity columns
+    rows: DataFrame      # export_id, line, exported_at, typed entity columns, record
     rejects: DataFrame   # export_id, line, reason, record
 
 
@@ -134,7 +134,7 @@ def load_exports(exports: DataFrame, entity: Entity, kind: str,
               .when(F.col("_bad"), F.lit(BAD_VALUE)))
     typed = typed.withColumn("_reason", reason)
     rows = typed.where(F.col("_reason").isNull()).select("export_id", "line", "exported_at",
-                                                         *entity.columns)
+                                                         *entity.columns, F.col("text").alias("record"))
     rejects = typed.where(F.col("_reason").isNotNull()).select(
         "export_id", "line", F.col("_reason").alias("reason"), F.col("text").alias("record"))
     return ExportLoad(rows=rows, rejects=rejects)

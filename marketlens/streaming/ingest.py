@@ -7,9 +7,12 @@ after a failure has no double effect, and the checkpoint makes a restart
 resume after the last committed batch. A record is never dropped for
 lateness: the store itself is the state.
 
-Per-feed counts are running totals kept in the store next to the id of the
-last micro-batch folded into them, so a re-run batch is skipped instead of
-counted twice.
+Each micro-batch writes the dates it touched and a partition of its own rejects,
+which a re-run replaces.
+
+Per-feed counts are running totals committed together with the id of the last
+micro-batch folded into them, so a re-run batch is skipped instead of counted
+twice.
 """
 
 from __future__ import annotations
@@ -44,8 +47,9 @@ def read_page_stream(spark, folder, max_files_per_trigger=None) -> DataFrame:
     return read_stream(spark, folder, "feed_pages", FEED_PAGES_SCHEMA, max_files_per_trigger)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
-         processing_time: str = "10 seconds") -> StreamingQuery:
+def start_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
+                  processing_time: str = "10 seconds") -> StreamingQuery:
+    """Hand each micro-batch to ``handler``: all that has landed, or on and on."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time)
@@ -59,9 +63,10 @@ def start_ingest(store: TableStore, pages: DataFrame, entities: list[Entity], ch
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         apply_plan_conf(batch.sparkSession)
-        ingest_pages(store, batch.where(F.col("entity").isin(*feeds)), entities)
+        ingest_pages(store, batch.where(F.col("entity").isin(*feeds)), entities, f"{'-'.join(feeds)}-{epoch_id}")
+        store.tidy()
 
-    return _run(pages, handle, checkpoint, available_now)
+    return start_batches(pages, handle, checkpoint, available_now)
 
 
 def start_ingest_counts(store: TableStore, pages: DataFrame, checkpoint: str,
@@ -70,22 +75,19 @@ def start_ingest_counts(store: TableStore, pages: DataFrame, checkpoint: str,
     and rejected records in the store."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
         apply_plan_conf(batch.sparkSession)
-        if store.exists(COUNT_TOTALS):
-            old = store.read(COUNT_TOTALS)
-            done = old.agg(F.max("epoch_id")).first()[0]
-            if done is not None and epoch_id <= done:
-                return  # already folded into the totals
-        else:
-            old = None
+        done = store.note(COUNT_TOTALS)
+        if done is not None and epoch_id <= done:
+            return  # already folded into the totals
         counts = batch_counts(batch)
-        if old is not None:
-            counts = (old.drop("epoch_id").unionByName(counts)
+        if done is not None:
+            counts = (store.read(COUNT_TOTALS).unionByName(counts)
                       .groupBy("entity").agg(*[F.sum(c).cast("long").alias(c) for c in _COUNT_COLS]))
         run = store.new_run()
-        store.stage(run, COUNT_TOTALS, counts.withColumn("epoch_id", F.lit(epoch_id)))
-        store.commit(run, [COUNT_TOTALS])
+        store.write(run, COUNT_TOTALS, counts)
+        store.commit(run, {COUNT_TOTALS: epoch_id})
+        store.tidy()
 
-    return _run(pages, handle, checkpoint, available_now)
+    return start_batches(pages, handle, checkpoint, available_now)
 
 
 def batch_counts(pages: DataFrame) -> DataFrame:
@@ -139,4 +141,4 @@ def stream_ingest_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     query = start_ingest_counts(store, read_page_stream(spark, folder),
                                 f"{store.root}/_checkpoints/counts")
     query.awaitTermination()
-    return store.read(COUNT_TOTALS).drop("epoch_id")
+    return store.read(COUNT_TOTALS)

@@ -6,6 +6,9 @@ stream keeps, per key, the number of record versions and the first and
 last (size, price) in Spark's state store; ordering by (page_seq, pos)
 rather than by arrival makes the result independent of how pages are split
 into micro-batches, and the checkpoint carries the state across restarts.
+
+A micro-batch writes only the keys that it changed, to a partition of its own
+that a re-run replaces. Readers take each key's newest row.
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.normalize import accepted, normalize_records
-from ..plans.store import TableStore
 from ..schemas import TRADES
 from ..session import apply_plan_conf, run_dir
 from ..sources.feed import page_records
@@ -22,7 +24,7 @@ from ..sources.tables import read_trades
 from .ingest import read_page_stream
 
 KEY = list(TRADES.key)
-STATE_TABLE = "trade_record_versions"
+VERSIONS = "trade_record_versions"
 
 
 def record_versions(pages: DataFrame) -> DataFrame:
@@ -39,11 +41,14 @@ def record_versions(pages: DataFrame) -> DataFrame:
 
 
 def corrections(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """Keys with at least two versions, counting the stored row first."""
+    """Keys with at least two versions, counting the stored row first.
+
+    Of stored rows that share a key, the one ingested first counts; ties go by size and price.
+    """
     s = (stored.where(F.col("proxy_wallet").isNotNull() & F.col("condition_id").isNotNull()
                       & F.col("transaction_hash").isNotNull())
          .groupBy(*KEY).agg(F.count("*").alias("stored_rows"),
-                            F.first(F.struct("size", "price")).alias("stored")))
+                            F.min_by(F.struct("size", "price"), F.struct("created_at", "size", "price")).alias("stored")))
     j = versions.join(s, KEY, "left")
     has_stored = F.col("stored_rows").isNotNull()
     first = F.when(has_stored, F.col("stored")).otherwise(F.col("first_record"))
@@ -58,26 +63,27 @@ def corrections(stored: DataFrame, versions: DataFrame) -> DataFrame:
         changed.alias("changed"))
 
 
-def start_record_versions(store: TableStore, pages: DataFrame, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
-    """Maintain the per-key version state; each micro-batch replaces the
-    stored snapshot of it (complete output, so replays are harmless)."""
+def start_record_versions(folder: str, pages: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep ``folder`` supplied with each key's current versions."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        run = store.new_run()
-        store.stage(run, STATE_TABLE, batch)
-        store.commit(run, [STATE_TABLE])
+        batch.write.mode("overwrite").parquet(f"{folder}/{VERSIONS}/epoch={epoch_id}")
 
-    writer = (record_versions(pages).writeStream.outputMode("complete")
+    writer = (record_versions(pages).writeStream.outputMode("update")
               .foreachBatch(handle).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def current_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key's versions as of the last micro-batch that changed them."""
+    changes = spark.read.parquet(f"{folder}/{VERSIONS}")
+    values = ["records", "first_record", "last_record"]
+    return changes.groupBy(*KEY).agg(F.max_by(F.struct(*values), "epoch").alias("_v")).select(*KEY, *[f"_v.{c}" for c in values])
+
+
 def stream_replay_corrections_job(spark: SparkSession, folder: str) -> DataFrame:
     apply_plan_conf(spark)
-    store = TableStore(spark, run_dir(spark, "replay"))
-    query = start_record_versions(store, read_page_stream(spark, folder),
-                                  f"{store.root}/_checkpoints/versions")
-    query.awaitTermination()
-    return corrections(read_trades(spark, folder), store.read(STATE_TABLE))
+    target = run_dir(spark, "replay")
+    start_record_versions(target, read_page_stream(spark, folder), f"{target}/_checkpoint").awaitTermination()
+    return corrections(read_trades(spark, folder), current_versions(spark, target))

@@ -1,111 +1,129 @@
 """Whale reports kept current while trades stream in.
 
-A new trade moves its market's all-history threshold and its wallet's
-positions and latest profile, so earlier verdicts can flip: the reports
-are final states, not append-only logs. Each micro-batch therefore
-
-1. writes its rows to a trade log partitioned by batch id (a re-run of the
-   same batch overwrites its own partition, so nothing is counted twice);
-2. recomputes whale-trade rows only for the markets (slugs) the batch
-   touched, and whale-position rows only for the wallets it touched, over
-   the whole log of those markets or wallets;
-3. replaces exactly those rows of the stored reports.
-
-Rows may arrive in any order and split: after all rows have arrived the
-reports equal the batch reports over the whole table. A marker with the
-last finished batch id lets a restart skip batches already applied.
+A new trade moves its market's all-history threshold and its wallet's positions
+and latest profile, so earlier verdicts can flip: the reports are final states,
+not append-only logs.
+
+* Whale trades need all values of a market, so valued trades are kept in a log
+  of buckets by market. A micro-batch appends its rows, reads the buckets that
+  they fell into and replaces those buckets' part of the report.
+* Whale positions need sums only. The store keeps each wallet's traded value by
+  market, side and outcome, and its newest profile, in buckets by wallet. A
+  micro-batch adds its own sums to the buckets it touches; trades are never read again.
+
+Rows may arrive in any order and split: after all rows have arrived the reports
+equal the batch reports over the whole table. The id of the last micro-batch is
+committed together with what it changed, and a log partition belongs to one
+micro-batch, so a restart neither loses nor repeats any.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.values import has_value
+from ..operators.latest import latest_per_group
 from ..plans import whales
 from ..plans.store import TableStore
 from ..schemas import TRADES
 from ..session import apply_plan_conf, run_dir
 from ..sources.tables import read_markets
-from .ingest import read_stream
+from .ingest import read_stream, start_batches
 
-LOG = "trade_log"
-WHALE_TRADES = "whale_trades"
-WHALE_POSITIONS = "whale_positions"
-MARKER = "whale_stream_marker"
+BUCKETS = 64
+LOG, WHALE_TRADES = "trade_log", "whale_trades"
+POSITIONS, PROFILES = "wallet_positions", "wallet_profiles"
+_LOG_COLUMNS = ["trade_time", "proxy_wallet", "side", "slug", "size", "price"]
+_PROFILE_ORDER = ["trade_time", "transaction_hash", "condition_id"]
 
 
-def _stage_replaced(store: TableStore, run: str, name: str, fresh: DataFrame, key: str,
-                    touched: DataFrame) -> None:
-    """Stage a report in which rows whose ``key`` was touched are replaced by ``fresh``."""
-    if store.exists(name):
-        kept = store.read(name).join(touched.withColumnRenamed("_k", key), key, "left_anti")
-        fresh = kept.select(*fresh.columns).unionByName(fresh)
-    store.stage(run, name, fresh)
+def _bucket(key: str) -> Column:
+    return F.pmod(F.hash(key), F.lit(BUCKETS))
 
 
-def start_whale_reports(store: TableStore, trades: DataFrame, markets: DataFrame,
-                        checkpoint: str, available_now: bool = True,
-                        start=whales.DEFAULT_START, end=whales.DEFAULT_END,
-                        percentile: float = whales.DEFAULT_PERCENTILE,
-                        min_share_percent: float = whales.DEFAULT_MIN_SHARE) -> StreamingQuery:
-    log_path = store.path(LOG)
+def _touched(rows: DataFrame, key: str) -> list[int]:
+    """The buckets that rows fall into, at most ``BUCKETS``."""
+    return sorted(row.b for row in rows.select(_bucket(key).alias("b")).distinct().collect())
+
+
+def start_whale_trades(store: TableStore, trades: DataFrame, markets: DataFrame, checkpoint: str,
+                       available_now: bool = True, start=whales.DEFAULT_START, end=whales.DEFAULT_END,
+                       percentile: float = whales.DEFAULT_PERCENTILE) -> StreamingQuery:
+    log_path = f"{store.root}/{LOG}"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         apply_plan_conf(spark)
-        if store.exists(MARKER) and store.read(MARKER).first()["epoch_id"] >= epoch_id:
+        if (store.note(WHALE_TRADES) or -1) >= epoch_id:
             return
-        (batch.select(*TRADES.columns).withColumn("epoch_id", F.lit(epoch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch_id").parquet(log_path))
-        log = (spark.read.parquet(log_path).where(F.col("epoch_id") <= epoch_id)
-               .select(*TRADES.columns))
+        rows = batch.where(has_value() & F.col("slug").isNotNull()).select(*_LOG_COLUMNS, _bucket("slug").alias("bucket"))
+        # A file for each bucket and micro-batch.
+        rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{log_path}/epoch={epoch_id}")
+        buckets = _touched(rows, "slug")
+        log = (spark.read.schema(f"{rows.select(*_LOG_COLUMNS).schema.toDDL()}, epoch long, bucket int").parquet(log_path)
+               .where(F.col("bucket").isin(buckets) & (F.col("epoch") <= epoch_id)))
         run = store.new_run()
-        slugs = batch.where(F.col("slug").isNotNull()).select(F.col("slug").alias("_k")).distinct()
-        slugs = store.stage(run, "touched_slugs", slugs)
-        wallets = (batch.where(F.col("proxy_wallet").isNotNull())
-                   .select(F.col("proxy_wallet").alias("_k")).distinct())
-        wallets = store.stage(run, "touched_wallets", wallets)
+        report = whales.whale_trades(log.select(*_LOG_COLUMNS), markets, start, end, percentile)
+        store.write(run, WHALE_TRADES, report, _bucket("market_slug"), [str(b) for b in buckets])
+        store.commit(run, {WHALE_TRADES: epoch_id})
+        store.tidy()
 
-        of_slugs = log.join(slugs.withColumnRenamed("_k", "slug"), "slug", "left_semi")
-        fresh_trades = whales.whale_trades(of_slugs, markets, start, end, percentile)
-        _stage_replaced(store, run, WHALE_TRADES, fresh_trades, "market_slug", slugs)
+    return start_batches(trades, handle, checkpoint, available_now)
 
-        of_wallets = log.join(wallets.withColumnRenamed("_k", "proxy_wallet"), "proxy_wallet",
-                              "left_semi")
-        fresh_positions = whales.whale_positions(of_wallets, markets, start, end, min_share_percent)
-        _stage_replaced(store, run, WHALE_POSITIONS, fresh_positions, "proxy_wallet", wallets)
 
-        marker = spark.range(1).select(F.lit(epoch_id).cast("long").alias("epoch_id"))
-        store.stage(run, MARKER, marker)
-        store.commit(run, [WHALE_TRADES, WHALE_POSITIONS, MARKER])
+def _newest_profiles(rows: DataFrame) -> DataFrame:
+    return latest_per_group(rows, ["proxy_wallet"], _PROFILE_ORDER, [*_PROFILE_ORDER, "name", "pseudonym"])
 
-    writer = trades.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime="10 seconds")
-    return writer.start()
 
+def start_whale_positions(store: TableStore, trades: DataFrame, checkpoint: str, available_now: bool = True,
+                          start=whales.DEFAULT_START, end=whales.DEFAULT_END) -> StreamingQuery:
+    """Keep each wallet's positions and profile; ``current_whale_positions`` judges them."""
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        apply_plan_conf(batch.sparkSession)
+        if (store.note(POSITIONS) or -1) >= epoch_id:
+            return
+        rows = batch.where(F.col("proxy_wallet").isNotNull())
+        buckets = [str(b) for b in _touched(rows, "proxy_wallet")]
+        positions, profiles = whales.wallet_positions(rows, start, end), _newest_profiles(rows)
+        if store.exists(POSITIONS):
+            keys = ["proxy_wallet", "slug", "side", "outcome"]
+            positions = (store.read(POSITIONS, buckets).unionByName(positions).groupBy(*keys)
+                         .agg(F.sum("trades").alias("trades"), F.sum("volume").cast(positions.schema["volume"].dataType).alias("volume")))
+            profiles = _newest_profiles(store.read(PROFILES, buckets).unionByName(profiles))
+        run = store.new_run()
+        store.write(run, POSITIONS, positions, _bucket("proxy_wallet"), buckets)
+        store.write(run, PROFILES, profiles, _bucket("proxy_wallet"), buckets)
+        store.commit(run, {POSITIONS: epoch_id})
+        store.tidy()
 
-def _run_reports(spark: SparkSession, folder: str) -> TableStore:
-    apply_plan_conf(spark)
-    store = TableStore(spark, run_dir(spark, "whale-stream"))
-    trades = read_stream(spark, folder, "trades", TRADES.schema)
-    query = start_whale_reports(store, trades, read_markets(spark, folder),
-                                f"{store.root}/_checkpoints/whales")
-    query.awaitTermination()
-    return store
+    return start_batches(trades, handle, checkpoint, available_now)
 
 
+def current_whale_positions(store: TableStore, markets: DataFrame,
+                            min_share_percent: float = whales.DEFAULT_MIN_SHARE) -> DataFrame:
+    """The report over all trades that have arrived."""
+    outsized = whales.outsized_positions(store.read(POSITIONS), markets, min_share_percent)
+    return whales.with_profiles(outsized, store.read(PROFILES))
+
+
+# ---------------------------------------------------------------- jobs over a folder
+
 def stream_whale_trades_job(spark: SparkSession, folder: str) -> DataFrame:
-    store = _run_reports(spark, folder)
-    if not store.exists(WHALE_TRADES):
-        return whales.whale_trades(spark.createDataFrame([], TRADES.schema), read_markets(spark, folder))
-    return store.read(WHALE_TRADES).select(*whales.WHALE_TRADE_COLUMNS)
+    apply_plan_conf(spark)
+    store, markets = TableStore(spark, run_dir(spark, "whale-stream")), read_markets(spark, folder)
+    stream = read_stream(spark, folder, "trades", TRADES.schema)
+    start_whale_trades(store, stream, markets, f"{store.root}/checkpoint").awaitTermination()
+    if not store.exists(WHALE_TRADES):  # no trades at all
+        return whales.whale_trades(spark.createDataFrame([], TRADES.schema), markets)
+    return store.read(WHALE_TRADES)
 
 
 def stream_whale_positions_job(spark: SparkSession, folder: str) -> DataFrame:
-    store = _run_reports(spark, folder)
-    if not store.exists(WHALE_POSITIONS):
-        return whales.whale_positions(spark.createDataFrame([], TRADES.schema),
-                                      read_markets(spark, folder))
-    return store.read(WHALE_POSITIONS).select(*whales.WHALE_POSITION_COLUMNS)
+    apply_plan_conf(spark)
+    store, markets = TableStore(spark, run_dir(spark, "whale-stream")), read_markets(spark, folder)
+    stream = read_stream(spark, folder, "trades", TRADES.schema)
+    start_whale_positions(store, stream, f"{store.root}/checkpoint").awaitTermination()
+    if not store.exists(POSITIONS):  # no trades at all
+        return whales.whale_positions(spark.createDataFrame([], TRADES.schema), markets)
+    return current_whale_positions(store, markets)

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from marketlens.operators.fold import keyed_fold
+from marketlens.operators.fold import keyed_merge
 from marketlens.plans import backfill
 from marketlens.schemas import MARKETS, TRADES
 from marketlens.sources import csv_exports as C
@@ -94,6 +94,6 @@ def test_merge_trade_exports_matches_fold(spark, data_root):
             if all(getattr(r, c) is not None for c in TRADES.key)}
     new = {tuple(getattr(r, c) for c in TRADES.key) for r in load.rows.collect()} - keys
     assert len(merged) == stored.count() + len(new)
-    again = keyed_fold(spark.createDataFrame(merged, TRADES.schema),
-                       backfill.as_versions(load.rows, TRADES), TRADES).merged.collect()
+    again = keyed_merge(spark.createDataFrame(merged, TRADES.schema),
+                        backfill.as_versions(load.rows, TRADES), TRADES).collect()
     assert canon(again) == canon(merged)

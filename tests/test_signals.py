@@ -2,14 +2,15 @@ from collections import defaultdict
 from decimal import Decimal
 
 from marketlens.plans import network, signals, whales
-from marketlens.sources.tables import read_markets, read_trades
+from marketlens.sources.tables import read_markets, read_table, read_trades
 
 from .helpers import canon
 
 
 def test_slug_network_matches_union_find(spark, data_root):
-    trades = read_trades(spark, f"{data_root}/sf0.01")
-    got = {r.slug: r for r in network.slug_network(trades).collect()}
+    folder = f"{data_root}/sf0.01"
+    trades, markets, events, listed = (read_table(spark, folder, t) for t in ("trades", "markets", "market_events", "event_markets"))
+    got = {r.slug: r for r in network.slug_network(trades, markets, events, listed).collect()}
     parent = {}
 
     def find(x):
@@ -19,6 +20,17 @@ def test_slug_network_matches_union_find(spark, data_root):
         return x
 
     counts = defaultdict(int)
+    slugs, event_slugs = defaultdict(set), defaultdict(set)
+    for r in markets.where("market_slug is not null").collect():
+        slugs[r.market_id].add(r.market_slug)
+        counts[r.market_slug] += 0
+        find(("m", r.market_slug))
+    for r in events.where("slug is not null").collect():
+        event_slugs[r.id].add(r.slug)
+    for r in listed.collect():
+        for slug in slugs[r.market_id]:
+            for event in event_slugs[r.event_id]:
+                parent[find(("m", slug))] = find(("e", event))
     for r in trades.select("event_slug", "slug").collect():
         if r.event_slug is None or r.slug is None:
             continue
@@ -74,7 +86,7 @@ def test_arbitrage_gaps_brute_force(spark, data_root):
             binary.add(m.market_slug)
     last = {}
     for r in trades.collect():
-        if r.slug not in binary or r.price is None or r.outcome_index not in (0, 1):
+        if r.slug not in binary or r.price is None or r.outcome_index not in (0, 1) or r.timestamp is None:
             continue
         hour = r.trade_time.replace(minute=0, second=0, microsecond=0)
         key = (r.slug, hour, r.outcome_index)

@@ -60,13 +60,13 @@ def test_stream_counts_equal_batch(spark, data_root, scratch):
     store = TableStore(spark, f"{scratch}/store")
     stream = stream_ingest.read_page_stream(spark, landing, max_files_per_trigger=1)
     stream_ingest.start_ingest_counts(store, stream, f"{scratch}/ckpt").awaitTermination()
-    got = store.read(stream_ingest.COUNT_TOTALS).drop("epoch_id").collect()
+    got = store.read(stream_ingest.COUNT_TOTALS).collect()
     want = stream_ingest.batch_counts(pages).collect()
     assert canon(got) == canon(want)
     # A restart with nothing new leaves the totals alone.
     stream = stream_ingest.read_page_stream(spark, landing, max_files_per_trigger=1)
     stream_ingest.start_ingest_counts(store, stream, f"{scratch}/ckpt").awaitTermination()
-    assert canon(store.read(stream_ingest.COUNT_TOTALS).drop("epoch_id").collect()) == canon(want)
+    assert canon(store.read(stream_ingest.COUNT_TOTALS).collect()) == canon(want)
 
 
 def test_stream_replay_corrections_equal_batch(spark, data_root, scratch):
@@ -74,10 +74,10 @@ def test_stream_replay_corrections_equal_batch(spark, data_root, scratch):
     pages = read_feed_pages(spark, folder)
     landing = f"{scratch}/landing"
     _land(pages, landing, "feed_pages", [F.col("page_seq") % 2 == 0, F.col("page_seq") % 2 == 1])
-    store = TableStore(spark, f"{scratch}/store")
-    stream = stream_ingest.read_page_stream(spark, landing, max_files_per_trigger=1)
-    replay.start_record_versions(store, stream, f"{scratch}/ckpt").awaitTermination()
-    got = replay.corrections(read_trades(spark, folder), store.read(replay.STATE_TABLE)).collect()
+    for _ in range(2):  # a restart with nothing new changes nothing
+        stream = stream_ingest.read_page_stream(spark, landing, max_files_per_trigger=1)
+        replay.start_record_versions(scratch, stream, f"{scratch}/ckpt").awaitTermination()
+    got = replay.corrections(read_trades(spark, folder), replay.current_versions(spark, scratch)).collect()
     want = replay.corrections(read_trades(spark, folder), replay.record_versions(pages)).collect()
     assert canon(got) == canon(want)
     assert any(r.changed for r in got) and all(r.versions >= 2 for r in got)
@@ -95,10 +95,25 @@ def test_stream_whale_reports_equal_batch(spark, data_root, scratch):
         shuffled.where(F.col("_b") == b).drop("_b").coalesce(1).write.mode("append").parquet(
             f"{landing}/trades.parquet")
     store = TableStore(spark, f"{scratch}/store")
-    stream = stream_ingest.read_stream(spark, landing, "trades", TRADES.schema, max_files_per_trigger=1)
-    stream_whales.start_whale_reports(store, stream, markets, f"{scratch}/ckpt").awaitTermination()
+    for start in (lambda s: stream_whales.start_whale_trades(store, s, markets, f"{scratch}/ckpt-trades"),
+                  lambda s: stream_whales.start_whale_positions(store, s, f"{scratch}/ckpt-positions")):
+        start(stream_ingest.read_stream(spark, landing, "trades", TRADES.schema, max_files_per_trigger=1)).awaitTermination()
     assert_same_rows(store.read(stream_whales.WHALE_TRADES).select(*whales.WHALE_TRADE_COLUMNS).collect(),
                      whales.whale_trades(trades, markets).collect())
-    assert_same_rows(store.read(stream_whales.WHALE_POSITIONS)
-                     .select(*whales.WHALE_POSITION_COLUMNS).collect(),
+    assert_same_rows(stream_whales.current_whale_positions(store, markets).collect(),
                      whales.whale_positions(trades, markets).collect(), digits=9)
+
+
+def test_a_small_batch_touches_only_its_buckets(spark, data_root, scratch):
+    trades, markets = read_trades(spark, f"{data_root}/sf0.001"), read_markets(spark, f"{data_root}/sf0.001")
+    slug = trades.where("slug is not null and size is not null and price is not null").groupBy("slug").count().orderBy("count").first().slug
+    landing, store = f"{scratch}/landing", TableStore(spark, f"{scratch}/store")
+    runs = []
+    for part in (F.col("slug") != slug, F.col("slug") == slug):
+        _land(trades, landing, "trades", [part])
+        stream = stream_ingest.read_stream(spark, landing, "trades", TRADES.schema)
+        stream_whales.start_whale_trades(store, stream, markets, f"{scratch}/ckpt").awaitTermination()
+        runs.append(store._state()[1]["tables"][stream_whales.WHALE_TRADES]["parts"])
+    changed = {part for part in runs[1] if runs[1][part] != runs[0].get(part, "new")}
+    bucket = str(trades.where(F.col("slug") == slug).select(stream_whales._bucket("slug")).first()[0])
+    assert changed <= {bucket} and len(runs[0]) > 10

@@ -231,21 +231,6 @@ def test_markets_join_is_exact_text(spark, data_root):
     assert got == want
 
 
-def test_partitioned_store_prunes_dates_and_agrees(spark, data_root, scratch):
-    from marketlens.plans.store import TableStore
-    folder = f"{data_root}/sf0.01"
-    store = TableStore(spark, scratch)
-    store.seed({"trades": read_trades(spark, folder)})
-    stored = store.read_trades_partitioned()
-    positions = whales.wallet_positions(stored)
-    plan = positions._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[[^\]]*trade_date[^\]]* >= ", plan)
-    assert_same_rows(positions.collect(), whales.wallet_positions(read_trades(spark, folder)).collect())
-    markets = read_markets(spark, folder)
-    assert_same_rows(whales.whale_trades(stored, markets).collect(),
-                     whales.whale_trades(read_trades(spark, folder), markets).collect())
-
-
 def test_approx_whale_trades_core_and_grey_zone(spark, data_root):
     folder = f"{data_root}/sf0.01"
     trades, markets = read_trades(spark, folder), read_markets(spark, folder)
