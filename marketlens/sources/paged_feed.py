@@ -10,6 +10,13 @@ the read. Rows are raw pages ``(page_seq, entity, fetched_at, body)``, the input
 ingest; a feed that shifts between requests may repeat records, which the keyed
 merge absorbs.
 
+``spark.readStream.format("paged_feed")`` polls on without end. Each request starts
+where the last record stood, so a feed that was caught up goes on with what is new.
+One request depends on the answer before it, so they come one at a time, up to
+``pages_per_batch`` in a micro-batch and ``pause_s`` seconds apart. The position is
+the stream's offset: a restart goes on after the last committed page. A page that
+can't be read is kept, asked for again, and passed over after several attempts.
+
 The fetcher is an option: ``http`` (GET ``<base_url>/<endpoint>?...``),
 ``files`` (``<folder>/<endpoint>-<offset>.json``, for landed or recorded
 pages), or ``module:function`` taking ``(options, endpoint, offset, limit)``
@@ -22,10 +29,11 @@ import datetime as dt
 import importlib
 import json
 import os
+import time
 import urllib.parse
 import urllib.request
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition, SimpleDataSourceStreamReader
 
 from ..schemas import PAGE_SIZE
 
@@ -113,6 +121,47 @@ class PagedFeedReader(DataSourceReader):
             page += 1
 
 
+class PagedFeedPoller(SimpleDataSourceStreamReader):
+    """Offsets hold the next ``page`` number, the next ``record`` and the ``failed`` attempts to read it."""
+
+    def __init__(self, options):
+        self.options = dict(options)
+        self.endpoint = self.options["endpoint"]
+        self.limit = int(self.options.get("limit", PAGE_SIZE))
+        self.pages = int(self.options.get("pages_per_batch", "10"))
+        self.pause = float(self.options.get("pause_s", "10"))
+
+    def initialOffset(self) -> dict:
+        return {"page": 0, "record": 0, "failed": 0}
+
+    def _poll(self, at: dict, last_page: int, last_record: int | None = None):
+        """Pages from ``at`` on, each with the offset after it, until the feed is caught up."""
+        fetch = _fetcher(self.options)
+        while at["page"] < last_page:
+            limit = self.limit if last_record is None else min(self.limit, max(1, last_record - at["record"]))
+            body = fetch(self.options, self.endpoint, at["record"], limit)
+            records = record_count(body)
+            if records == 0:
+                return
+            if records is None:
+                failed = (at["failed"] + 1) % MOST_UNREADABLE
+                at = {"page": at["page"] + 1, "record": at["record"] + (0 if failed else self.limit), "failed": failed}
+            else:
+                at = {"page": at["page"] + 1, "record": at["record"] + records, "failed": 0}
+            yield (at["page"] - 1, self.endpoint, dt.datetime.now(dt.timezone.utc), body), at
+            time.sleep(self.pause)
+            if records is not None and records < limit:
+                return
+
+    def read(self, start: dict):
+        found = list(self._poll(start, start["page"] + self.pages))
+        return iter([row for row, _ in found]), found[-1][1] if found else start
+
+    def readBetweenOffsets(self, start: dict, end: dict):
+        """The same pages again, after a stop before they were committed."""
+        return iter([row for row, _ in self._poll(start, end["page"], end["record"])])
+
+
 class PagedFeedSource(DataSource):
     @classmethod
     def name(cls):
@@ -124,6 +173,9 @@ class PagedFeedSource(DataSource):
     def reader(self, schema):
         return PagedFeedReader(self.options)
 
+    def simpleStreamReader(self, schema):
+        return PagedFeedPoller(self.options)
+
 
 def register(spark) -> None:
     spark.dataSource.register(PagedFeedSource)
