@@ -1,16 +1,12 @@
-"""Reading CSV exports held as whole files in a table.
-
-Each ``csv_exports`` row is one CSV file (``content``), header first. Files
-are split into records with built-in column functions: lines are exploded,
-a running count of double quotes per file tells whether a line continues a
-quoted field, and the lines of one record are joined again. Each record is
-then parsed by ``from_csv`` and its fields are mapped to columns by the
-file's own header. Records that end inside an open quote, have the wrong
-number of fields, or hold an unreadable value go to a reject output with
-their export id, record number and raw text.
-
-A file is one row, so one file's lines are handled by one task, as with any
-non-splittable CSV file; different files spread across the cluster.
+"""Reading CSV exports, from a table of whole files or from files on storage.
+
+A quoted field may hold line breaks, so whether a line starts a record depends on
+all quotes before it. Each file is therefore taken in blocks of lines: blocks are
+counted on their own, a prefix sum over the blocks tells how each one starts, and
+so many tasks share one file. The lines of one record are joined again, parsed by
+``from_csv``, and their fields mapped to columns by the file's own header. Records
+that end inside an open quote, have the wrong number of fields, or hold an
+unreadable value go to a reject output with their file, record number and raw text.
 """
 
 from __future__ import annotations
@@ -18,7 +14,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
-from pyspark.sql.types import StructType
 
 from ..schemas import MARKETS, TRADES, Entity
 
@@ -34,32 +29,50 @@ _LOCAL_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$"
 FIELD_COUNT = "field_count"
 OPEN_QUOTE = "open_quote"
 BAD_VALUE = "bad_value"
-CORRUPT = "_corrupt_record"
+#: Lines of a stored file that are counted in one piece.
+BLOCK_LINES = 10_000
 
 
 @dataclass
 class ExportLoad:
+    """What was read. Rows of exports start with export_id, those of files on storage with file."""
+
     rows: DataFrame      # export_id, line, exported_at, typed entity columns, record
     rejects: DataFrame   # export_id, line, reason, record
 
 
-def export_records(exports: DataFrame) -> DataFrame:
-    """One row per CSV record: export_id, exported_at, record_no (1 = the
-    header), text, and ``complete`` (false when it ends inside a quote)."""
-    lines = exports.select("export_id", "exported_at",
-                           F.posexplode(F.split(F.col("content"), "\n")).alias("line_idx", "text"))
-    quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
-    w = Window.partitionBy("export_id").orderBy("line_idx").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    lines = lines.withColumn("_q", quotes).withColumn("_cum_q", F.sum("_q").over(w))
+def _earlier_blocks(lines: DataFrame, file: list[str], count: str, out: str) -> DataFrame:
+    """``lines`` with the sum of ``count`` over all earlier blocks of their file."""
+    before = Window.partitionBy(*file).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each block, not for each line.
+    blocks = lines.groupBy(*file, "block").agg(F.sum(count).alias("_sum")).select(
+        *file, "block", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias(out))
+    return lines.join(blocks, [*file, "block"])
+
+
+def csv_records(lines: DataFrame, file: list[str]) -> DataFrame:
+    """The records of ``lines`` (``file`` columns, block, at, text; ``at`` orders a block's lines).
+
+    One row per record: the ``file`` columns, record_no (1 = the header), text, and
+    ``complete`` (false when it ends inside a quote).
+    """
+    so_far = Window.partitionBy(*file, "block").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lines = lines.withColumn("_q", F.length("text") - F.length(F.regexp_replace("text", '"', "")))
+    lines = _earlier_blocks(lines, file, "_q", "_q_before")
+    lines = lines.withColumn("_cum_q", F.col("_q_before") + F.sum("_q").over(so_far))
     lines = lines.withColumn("_starts", (((F.col("_cum_q") - F.col("_q")) % 2) == 0).cast("int"))
-    lines = lines.withColumn("record_no", F.sum("_starts").over(w))
-    records = lines.groupBy("export_id", "exported_at", "record_no").agg(
-        F.array_sort(F.collect_list(F.struct("line_idx", "text"))).alias("_parts"),
-        F.max("_cum_q").alias("_cum_q"))
+    lines = _earlier_blocks(lines, file, "_starts", "_n_before")
+    lines = lines.withColumn("record_no", F.col("_n_before") + F.sum("_starts").over(so_far))
+    records = lines.groupBy(*file, "record_no").agg(
+        F.array_sort(F.collect_list(F.struct("block", "at", "text"))).alias("_parts"), F.max("_cum_q").alias("_cum_q"))
     text = F.array_join(F.transform("_parts", lambda p: p["text"]), "\n")
-    return records.select("export_id", "exported_at", "record_no", text.alias("text"),
-                          ((F.col("_cum_q") % 2) == 0).alias("complete"))
+    return records.select(*file, "record_no", text.alias("text"), ((F.col("_cum_q") % 2) == 0).alias("complete"))
+
+
+def export_records(exports: DataFrame) -> DataFrame:
+    """The CSV records of exports held as one row for each file."""
+    lines = exports.select("export_id", "exported_at", F.posexplode(F.split(F.col("content"), "\n")).alias("at", "text"))
+    return csv_records(lines.withColumn("block", F.floor(F.col("at") / BLOCK_LINES)), ["export_id", "exported_at"])
 
 
 def with_fields(df: DataFrame, n: int, out_col: str = "_fields") -> DataFrame:
@@ -103,21 +116,25 @@ def _typed(s: Column, dtype, offset: str):
 def load_exports(exports: DataFrame, entity: Entity, kind: str,
                  aliases: dict[str, str] | None = None, offset: str = EXPORT_SOURCE_OFFSET) -> ExportLoad:
     """Typed rows and rejects of the exports of one kind."""
-    aliases = aliases or {}
-    recs = export_records(exports.where(F.col("kind") == kind))
+    records = export_records(exports.where(F.col("kind") == kind))
+    return _typed_records(records, ["export_id", "exported_at"], entity, aliases or {}, offset)
+
+
+def _typed_records(recs: DataFrame, file: list[str], entity: Entity, aliases: dict[str, str], offset: str) -> ExportLoad:
+    """Typed rows and rejects of ``csv_records``. The first of the ``file`` columns tells files apart."""
+    name, *more = file
     recs = recs.where(~((F.col("text") == "") & F.col("complete")))
     width = len(entity.fields) + 2
     head = with_fields(recs.where(F.col("record_no") == 1), width, "_h")
-    head = head.select("export_id", F.transform(F.slice("_h", 1, field_count(F.col("text"))),
-                                                lambda h: _rename(h, aliases)).alias("_header"))
+    head = head.select(name, F.transform(F.slice("_h", 1, field_count(F.col("text"))),
+                                         lambda h: _rename(h, aliases)).alias("_header"))
     # Position of each stored column in this file's header (0 when absent).
-    positions = head.select("export_id", F.size("_header").alias("_width"), *[
+    positions = head.select(name, F.size("_header").alias("_width"), *[
         F.array_position("_header", f.column).cast("int").alias(f"_p_{f.column}")
         for f in entity.fields])
-    data = with_fields(recs.where(F.col("record_no") > 1), width).join(
-        positions, "export_id")
-    data = data.select("export_id", (F.col("record_no") - 1).cast("long").alias("line"),
-                       "exported_at", "text", "complete", "_fields", "_width",
+    data = with_fields(recs.where(F.col("record_no") > 1), width).join(positions, name)
+    data = data.select(name, (F.col("record_no") - 1).cast("long").alias("line"),
+                       *more, "text", "complete", "_fields", "_width",
                        *[f"_p_{f.column}" for f in entity.fields])
     count_ok = field_count(F.col("text")) == F.col("_width")
     values, bads = [], F.lit(False)
@@ -127,16 +144,15 @@ def load_exports(exports: DataFrame, entity: Entity, kind: str,
         val, bad = _typed(s_, f.dtype, offset)
         values.append(val.cast(f.dtype).alias(f.column))
         bads = bads | F.coalesce(bad, F.lit(False))
-    typed = data.select("export_id", "line", "exported_at", "text", "complete",
+    typed = data.select(name, "line", *more, "text", "complete",
                         count_ok.alias("_count_ok"), *values, bads.alias("_bad"))
     reason = (F.when(~F.col("complete"), F.lit(OPEN_QUOTE))
               .when(~F.col("_count_ok"), F.lit(FIELD_COUNT))
               .when(F.col("_bad"), F.lit(BAD_VALUE)))
     typed = typed.withColumn("_reason", reason)
-    rows = typed.where(F.col("_reason").isNull()).select("export_id", "line", "exported_at",
-                                                         *entity.columns, F.col("text").alias("record"))
+    rows = typed.where(F.col("_reason").isNull()).select(name, "line", *more, *entity.columns, F.col("text").alias("record"))
     rejects = typed.where(F.col("_reason").isNotNull()).select(
-        "export_id", "line", F.col("_reason").alias("reason"), F.col("text").alias("record"))
+        name, "line", F.col("_reason").alias("reason"), F.col("text").alias("record"))
     return ExportLoad(rows=rows, rejects=rejects)
 
 
@@ -161,28 +177,10 @@ def read_csv_files(spark, path: str, entity: Entity, aliases: dict[str, str] | N
                    offset: str = EXPORT_SOURCE_OFFSET) -> ExportLoad:
     """Typed rows and rejects from CSV export files on storage.
 
-    Spark's CSV reader (multi-line quoted fields, doubled quotes) reads the
-    files; records it cannot parse, or with more or fewer fields than the
-    header, are rejected, as are rows with unreadable values. Columns map by header
-    name, so the market export's order and ``+`` header are handled.
+    Spark splits large files by lines; each split is a block of its file. Line
+    breaks of any kind inside fields are read as ``\\n``.
     """
-    aliases = aliases or {}
-    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-              .option("mode", "PERMISSIVE").option("enforceSchema", False))
-    header = reader.csv(path).schema
-    raw = reader.option("columnNameOfCorruptRecord", CORRUPT).schema(StructType(header.fields).add(CORRUPT, "string")).csv(path)
-    renamed = raw.toDF(*[aliases.get(c, c) for c in raw.columns])
-    present = set(renamed.columns)
-    values, bads = [], F.lit(False)
-    for f in entity.fields:
-        s_ = F.col(f.column) if f.column in present else F.lit(None).cast("string")
-        val, bad = _typed(s_, f.dtype, offset)
-        values.append(val.cast(f.dtype).alias(f.column))
-        bads = bads | F.coalesce(bad, F.lit(False))
-    corrupt = F.col(CORRUPT)
-    reason = F.when(corrupt.isNotNull(), F.lit(FIELD_COUNT)).when(bads, F.lit(BAD_VALUE))
-    typed = renamed.select(F.input_file_name().alias("file"), *values, reason.alias("_reason"), F.coalesce(
-        corrupt, F.to_json(F.struct(*[F.col(c) for c in renamed.columns if c != CORRUPT]))).alias("record"))
-    rows = typed.where(F.col("_reason").isNull()).select("file", *entity.columns)
-    rejects = typed.where(F.col("_reason").isNotNull()).select("file", F.col("_reason").alias("reason"), "record")
-    return ExportLoad(rows=rows, rejects=rejects)
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("text"))
+    return _typed_records(csv_records(lines, ["file"]), ["file"], entity, aliases or {}, offset)

@@ -62,6 +62,32 @@ def test_market_exports_match_python_csv(spark, data_root, sf):
     assert canon(got) == canon(_expected(folder, "markets", MARKETS, C.MARKET_EXPORT_ALIASES))
 
 
+def test_blocks_of_lines_give_the_same_records(spark, data_root, monkeypatch):
+    monkeypatch.setattr(C, "BLOCK_LINES", 7)
+    folder = f"{data_root}/sf0.01"
+    got = backfill.load_market_exports_job(spark, folder).collect()
+    assert canon(got) == canon(_expected(folder, "markets", MARKETS, C.MARKET_EXPORT_ALIASES))
+
+
+def test_one_large_file_is_shared_by_tasks(spark, scratch):
+    # Made-up trades whose titles run over several lines.
+    header = ["proxy_wallet", "title", "size"]
+    rows = [[f"w{i}", "\n".join(f'line {j}, "{i}"' for j in range(i % 5)), str(i)] for i in range(3000)]
+    with open(f"{scratch}/trades.csv", "w", newline="", encoding="utf-8") as f:
+        csv.writer(f, lineterminator="\n").writerows([header, *rows])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        assert spark.read.text(f"{scratch}/trades.csv").rdd.getNumPartitions() > 5
+        load = C.read_csv_files(spark, f"{scratch}/trades.csv", TRADES)
+        found = load.rows.orderBy("line").collect()
+        assert [[r.proxy_wallet, r.title or "", str(int(r.size))] for r in found] == rows
+        assert [r.line for r in found] == list(range(1, 3001)) and load.rejects.count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_cut_off_and_bad_records(spark):
     # Made-up export: a multi-line quoted field, a short record, a bad number
     # and a last record cut off inside an open quote.
