@@ -1,6 +1,5 @@
 import datetime as dt
 import math
-import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
