@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ..operators.components import staged
 from ..schemas import MARKETS, TRADES, Entity
 
 # Times in the exports carry no zone; they are written two hours ahead of UTC.
@@ -123,7 +124,8 @@ def load_exports(exports: DataFrame, entity: Entity, kind: str,
 def _typed_records(recs: DataFrame, file: list[str], entity: Entity, aliases: dict[str, str], offset: str) -> ExportLoad:
     """Typed rows and rejects of ``csv_records``. The first of the ``file`` columns tells files apart."""
     name, *more = file
-    recs = recs.where(~((F.col("text") == "") & F.col("complete")))
+    # Headers, rows and rejects all read the records.
+    recs = staged(recs.where(~((F.col("text") == "") & F.col("complete"))), "csv-records")
     width = len(entity.fields) + 2
     head = with_fields(recs.where(F.col("record_no") == 1), width, "_h")
     head = head.select(name, F.transform(F.slice("_h", 1, field_count(F.col("text"))),
