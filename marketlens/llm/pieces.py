@@ -3,7 +3,8 @@
 The tokenizers used here never join a visible character and a following blank
 into one token, so a text can be cut before every blank that follows a visible
 character, and the ids of the pieces concatenate to the ids of the text. Most
-pieces are common words; each worker keeps the ids of those it has seen.
+pieces are common words; each worker keeps the ids of those it has seen. A new
+piece is often a known word before another mark, which no token spans either.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from tokenizers import Tokenizer
 _PIECE = re.compile(r"\s*\S++(?:(?![ \t-\r])\s+\S*+)*|\s+")
 # Any white space besides spaces and line breaks, and the mark that str.split cuts at.
 _RARE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"] + ["\x00"]
+# A word, the marks that end it and maybe the first word of the next line. Apostrophes and the
+# characters of special tokens (<|...|>) can belong to one token with letters, so they aren't among the marks.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_MARKED_WORD = re.compile(rf"(\s?{_LETTERS})([.,;:!?*$%&#]+)(?:(\n)({_LETTERS}))?")
 
 #: Pieces whose ids a worker keeps (about 200 bytes each); beyond that it starts afresh.
 KEPT_PIECES = 1_200_000
@@ -54,9 +59,18 @@ class PieceEncoder:
     def _learn(self, parts: list[str]) -> None:
         if len(self._ids) > self._kept:
             self._ids.clear()
-        new = [p for p in set(parts) if p not in self._ids]
+        new, marked = set(), {}
+        for piece in set(parts).difference(self._ids):
+            if match := _MARKED_WORD.fullmatch(piece):
+                marked[piece] = [part for part in match.groups() if part]
+                new.update(marked[piece])
+            else:
+                new.add(piece)
+        new = list(new.difference(self._ids))
         for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self._ids[piece] = array("I", found.ids).tobytes()
+        for piece, split in marked.items():
+            self._ids[piece] = b"".join(map(self._ids.__getitem__, split))
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
