@@ -13,15 +13,23 @@ from pyspark.sql import DataFrame, functions as F
 
 from ..session import run_dir
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared folder and go on from there.
 
     Unlike a checkpoint, this runs the plan a single time. The files stay under
-    the session's ``spark.checkpoint.dir``, since the result is read lazily.
+    the session's ``spark.checkpoint.dir``, since the result is read lazily. The
+    shuffle files that led to it are of no more use, so Spark frees them at once.
     """
-    path = run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    path, conf = run_dir(df.sparkSession, label), df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
