@@ -11,7 +11,7 @@ the repeated ones, but most suffixes have no partner, so only some are sorted:
    reversed texts before it are sorted as suffixes. Their common prefixes tell
    for every passage around the anchor whether another context has it as well.
 4. An anchor with more contexts than one task should sort has the passages around
-   it counted by their hashes instead.
+   it counted by their hashes instead, many neighbouring ones at a time.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.components import staged
 from ..sources.tables import read_table
-from .bit_filters import join_few, likely_rows
+from .bit_filters import bit_array, in_bit_array, join_few, likely_rows
 from .line_dedup import same_row
 from .perfect_hash import mix
 from .suffix_sort import deep_shallow_order, neighbour_prefixes
@@ -32,6 +32,7 @@ from .suffix_sort import deep_shallow_order, neighbour_prefixes
 PASSAGE_BYTES, ANCHOR_BYTES = 400, 32
 MOST_BEFORE = PASSAGE_BYTES - ANCHOR_BYTES
 BUCKET_CONTEXTS = 4000
+STRETCH = 16
 _BYTE_HASHES = mix(np.arange(256), 31)
 
 
@@ -117,29 +118,79 @@ def shared_reach(left: list[bytes], right: list[bytes]) -> tuple[np.ndarray, np.
     return np.where(shared, most, 0), np.where(shared, PASSAGE_BYTES - least, 0)
 
 
-def _count_passages(contexts: DataFrame) -> DataFrame:
-    """What ``shared_reach`` finds, for any number of ``contexts`` (anchor, context, left, right) of one anchor."""
+def _stretches(left: bytes, right: bytes) -> list[tuple[int, int, int, int | None]]:
+    """The passages around an anchor, STRETCH neighbours at a time.
+
+    Each stretch has its first and last place of the anchor in a passage, the hash
+    of what all its passages have in common, and the hash of all that they cover,
+    or None where the text ends before.
+    """
+    text, at, least, found = left + right, len(left), PASSAGE_BYTES - len(right), []
+    for first in range(0, min(at, MOST_BEFORE) + 1, STRETCH):
+        last = min(first + STRETCH - 1, MOST_BEFORE)
+        if last >= least:
+            common = xxhash.xxh3_64_intdigest(text[at - first:at + PASSAGE_BYTES - last], first)
+            whole = last <= at and first >= least
+            found.append((first, last, common, xxhash.xxh3_64_intdigest(
+                text[at - last:at + PASSAGE_BYTES - first], first) if whole else None))
+    return found
+
+
+def _hash_contexts(contexts: DataFrame, name: str, hashes) -> DataFrame:
+    """Rows (first, last, key, ``name``) that ``hashes`` makes of each context's ``left`` and ``right``."""
     def run(batches):
         for batch in batches:
-            for first in range(0, len(batch), 100):
-                part = batch.slice(first, 100)
-                rows, before, hashes = [], [], []
-                for row, (left, right) in enumerate(zip(part["left"], part["right"])):
-                    text, at = left.as_py() + right.as_py(), len(left.as_py())
-                    # The anchor's place is the seed: two anchors in one passage don't make it two.
-                    places = range(at, at - (len(text) - PASSAGE_BYTES) - 1, -1)
-                    hashes += [xxhash.xxh3_64_intdigest(text[at - b:at - b + PASSAGE_BYTES], b) for b in places]
-                    before += places
-                    rows.append(np.full(len(places), row))
-                row = pa.array(np.concatenate(rows))
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                rows, found = [], []
+                for row, (left, right, context) in enumerate(zip(*(part[c].to_pylist() for c in ("left", "right", "context")))):
+                    some = hashes(left, right, context % (1 << 64))
+                    found += some
+                    rows += [row] * len(some)
+                rows, found = pa.array(rows, pa.int32()), np.array(found, np.uint64).reshape(-1, 4).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part["anchor"].take(row), part["context"].take(row), pa.array(before, pa.int32()),
-                     pa.array(np.array(hashes, np.uint64).view(np.int64))], ["anchor", "context", "before", "passage"])
+                    [part["anchor"].take(rows), part["context"].take(rows), pa.array(found[:, 0].astype(np.int32)),
+                     pa.array(found[:, 1].astype(np.int32)), pa.array(found[:, 2]), pa.array(found[:, 3])],
+                    ["anchor", "context", "first", "last", "key", name])
+
+    return contexts.mapInArrow(run, f"anchor long, context long, first int, last int, key long, {name} long")
 
-    passages = contexts.mapInArrow(run, "anchor long, context long, before int, passage long")
-    repeated = passages.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
-    return (join_few(passages, "passage", repeated, "repeated-hashes").groupBy("anchor", "context")
-            .agg(F.max("before").alias("reach_before"), (PASSAGE_BYTES - F.min("before")).alias("reach_after")))
+
+def _count_passages(contexts: DataFrame) -> DataFrame:
+    """What ``shared_reach`` finds, for any number of ``contexts`` (anchor, context, left, right) of one anchor.
+
+    Contexts that agree on all that a stretch covers share each of its passages, and
+    one of them can stand for all. Others can only share a passage of the stretch if
+    they agree on what all its passages have in common. Single passages are counted
+    just for those, and for the ones that stand for several.
+    """
+    def stretches(left, right, context):
+        # A context that ends inside a stretch stands for itself, so it has no partner.
+        return [(first, last, common, context if whole is None else whole) for first, last, common, whole in _stretches(left, right)]
+
+    parts = _hash_contexts(contexts, "whole", stretches)
+    met = staged(parts.groupBy("key", "whole").agg(F.count("*").alias("n"), F.min("context").alias("context")), "stretches")
+    unsettled = met.groupBy("key").agg(F.sum("n").alias("n"), F.min("n").alias("least")).where("n > 1 and least = 1").select("key")
+    open_stretches = join_few(met.select("key", "context"), "key", unsettled, "unsettled-stretches")
+    # Both are hashes, so together they are one of the pair.
+    chosen = contexts.sparkSession.sparkContext.broadcast(
+        bit_array(open_stretches.select(F.col("key").bitwiseXOR(F.col("context")).alias("pair")), "pair"))
+
+    def passages(left, right, context):
+        text, at, least, parts = left + right, len(left), PASSAGE_BYTES - len(right), _stretches(left, right)
+        pairs = np.array([common ^ context for _, _, common, _ in parts], np.uint64)
+        # The anchor's place is the seed: two anchors in one passage don't make it two.
+        return [(b, b, xxhash.xxh3_64_intdigest(text[at - b:at - b + PASSAGE_BYTES], b), 0)
+                for (first, last, _, _), wanted in zip(parts, in_bit_array(chosen.value, pairs)) if wanted
+                for b in range(max(first, least), min(last, at) + 1)]
+
+    single = _hash_contexts(contexts, "none", passages)
+    repeated = single.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    shared = [join_few(parts, "whole", met.where("n > 1").select("whole"), "shared-stretches"),
+              join_few(single, "key", repeated, "repeated-hashes")]
+    first_last = [df.select("anchor", "context", "first", "last") for df in shared]
+    return (first_last[0].union(first_last[1]).groupBy("anchor", "context")
+            .agg(F.max("last").alias("reach_before"), (PASSAGE_BYTES - F.min("first")).alias("reach_after")))
 
 
 def _compare_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
