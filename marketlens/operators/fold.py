@@ -1,6 +1,6 @@
 """Keyed merge of new record versions into a stored table (an upsert).
 
-Row-at-a-time ``INSERT ... ON CONFLICT DO UPDATE`` restated as joins. The
+Row-at-a-time ``INSERT ... ON CONFLICT DO UPDATE`` restated for whole tables. The
 accepted records of a batch are first reduced to the first and the last version
 of each conflict key. Stored rows are then corrected, not regrouped: each takes
 the entity's update columns from its key's last version and keeps the others, so
@@ -15,7 +15,7 @@ all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ..schemas import Entity
 from ..session import apply_plan_conf
@@ -45,32 +45,46 @@ def key_versions(batch: DataFrame, entity: Entity) -> DataFrame:
         F.min_by(place, order).alias("first_at"), F.max_by(place, order).alias("last_at"), F.count("*").alias("records"))
 
 
+def key_time(name: str) -> str:
+    """The time column in an entity's conflict key."""
+    return "trade_time" if name == "trades" else "created_at"
+
+
+def in_key_ranges(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Rows dealt out by ranges of their keys, times first: a task gets few dates, and a hot date has several tasks."""
+    return rows.repartitionByRange(*_time_first(entity))
+
+
+def _time_first(entity: Entity) -> list[str]:
+    return sorted(entity.key, key=lambda c: c != key_time(entity.name))
+
+
 def merge_versions(stored: DataFrame, versions: DataFrame, entity: Entity) -> DataFrame:
-    """``stored`` (entity columns and, after earlier merges, version places) corrected by ``versions``."""
-    stored, key, stamp = with_places(stored), list(entity.key), entity.stamp
-    v = versions.select(*key, *[F.col(c).alias(f"_v_{c}") for c in ("first", "last", "first_at", "last_at")])
+    """``stored`` (entity columns and, after earlier merges, version places) corrected by ``versions``, whose keys have no nulls.
+
+    Stored rows are wide, so they move once: they meet their key's versions in the ranges in which they are then written.
+    """
+    stored, stamp, around = with_places(stored), entity.stamp, Window.partitionBy(*_time_first(entity))
+    offered = versions.select(*entity.key, F.struct("first", "last", "first_at", "last_at").alias("_offered"))
+    met = in_key_ranges(stored.unionByName(offered, allowMissingColumns=True), entity).withColumns({
+        "_v": F.first("_offered", ignorenulls=True).over(around),
+        "_known": F.max(F.col("_offered").isNull()).over(around)})
+    # What is left of the versions themselves are keys that no stored row has.
+    added = F.col("_offered").isNotNull()
+    met = met.where(~added | ~F.col("_known"))
 
     made_by_record = F.col("_first_place").isNotNull()
-    earlier = F.coalesce(made_by_record & (F.col("_v_first_at") < F.col("_first_place")), F.lit(False))
-    later = F.col("_v_last_at").isNotNull() & F.coalesce(F.col("_v_last_at") > F.col("_last_place"), F.lit(True))
-    out = {c: F.col(c) for c in key}
-    out |= {c: F.when(earlier, F.col(f"_v_first.{c}")).otherwise(F.col(c)) for c in _frozen(entity)}
-    out |= {c: F.when(later, F.col(f"_v_last.{c}")).otherwise(F.col(c)) for c in entity.update}
-    first_place = F.when(earlier, F.col("_v_first_at")).otherwise(F.col("_first_place"))
-    last_place = F.when(later, F.col("_v_last_at")).otherwise(F.col("_last_place"))
+    earlier = added | F.coalesce(made_by_record & (F.col("_v.first_at") < F.col("_first_place")), F.lit(False))
+    later = F.col("_v.last_at").isNotNull() & F.coalesce(F.col("_v.last_at") > F.col("_last_place"), F.lit(True))
+    out = {c: F.col(c) for c in entity.key}
+    out |= {c: F.when(earlier, F.col(f"_v.first.{c}")).otherwise(F.col(c)) for c in _frozen(entity)}
+    out |= {c: F.when(later, F.col(f"_v.last.{c}")).otherwise(F.col(c)) for c in entity.update}
+    first_place = F.when(earlier, F.col("_v.first_at")).otherwise(F.col("_first_place"))
+    last_place = F.when(later, F.col("_v.last_at")).otherwise(F.col("_last_place"))
     if stamp:
         several = last_place.isNotNull() & F.coalesce(first_place != last_place, F.lit(True))
         out[stamp] = F.when(several, last_place["fetched_at"]).otherwise(out[stamp])
-    places = [first_place.alias("_first_place"), last_place.alias("_last_place")]
-    corrected = stored.join(v, key, "left").select(*[out[c].alias(c) for c in entity.columns], *places)
-
-    new = {c: F.col(c) for c in key} | {c: F.col(f"_v_first.{c}") for c in _frozen(entity)} | {
-        c: F.col(f"_v_last.{c}") for c in entity.update}
-    if stamp:
-        new[stamp] = F.when(F.col("_v_first_at") != F.col("_v_last_at"), F.col("_v_last_at.fetched_at")).otherwise(new[stamp])
-    added = v.join(stored.select(*key), key, "left_anti").select(
-        *[new[c].alias(c) for c in entity.columns], F.col("_v_first_at").alias("_first_place"), F.col("_v_last_at").alias("_last_place"))
-    return corrected.unionByName(added)
+    return met.select(*[out[c].alias(c) for c in entity.columns], first_place.alias("_first_place"), last_place.alias("_last_place"))
 
 
 def keyed_merge(stored: DataFrame, batch: DataFrame, entity: Entity) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators.fold import key_versions, keyed_merge, merge_versions, with_places
+from ..operators.fold import in_key_ranges, key_versions, keyed_merge, merge_versions, with_places
 from ..schemas import MARKETS, TRADES, Entity
 from ..session import apply_plan_conf, run_dir
 from ..sources.csv_exports import ExportLoad, load_market_exports, load_trade_exports
@@ -58,7 +58,8 @@ def merge_exports_into(store: TableStore, entity: Entity, load: ExportLoad, reje
     dates = [row.part for row in rows.select(date_part(entity.name).alias("part")).distinct().collect()]
     merged = merge_versions(store.read(entity.name, dates, places=True), versions, entity)
     if entity is TRADES:
-        merged = merged.unionByName(with_places(rows.where(~_all_keys(entity)).select(*entity.columns)))
+        unkeyed = rows.where(~_all_keys(entity)).select(*entity.columns)
+        merged = merged.unionByName(with_places(in_key_ranges(unkeyed, entity)))
     store.write(run, entity.name, merged)
     store.write(run, EXPORT_REJECTS, rejects)
     store.commit(run)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.times import utc_date
-from ..operators.fold import PLACE_COLUMNS, with_places
+from ..operators.fold import PLACE_COLUMNS, key_time, with_places
 from ..schemas import ENTITIES
 
 WHOLE, NO_DATE = "all", "none"
@@ -35,11 +35,6 @@ PART_CHARS = {"trades": 10, "market_events": 10, "markets": 7, "tags": 4}
 REJECTS_SCHEMA = "page_seq long, pos int, entity string, reason string, label string, record string"
 
 
-def key_time(name: str) -> str:
-    """The time column in an entity's conflict key."""
-    return "trade_time" if name == "trades" else "created_at"
-
-
 def date_part(name: str) -> Column:
     """The part of a stored entity that a row belongs to: its key's UTC date, month or year."""
     return F.coalesce(F.substring(utc_date(key_time(name)).cast("string"), 1, PART_CHARS[name]), F.lit(NO_DATE))
@@ -150,17 +145,18 @@ class TableStore:
         return uuid.uuid4().hex[:12]
 
     def write(self, run: str, name: str, rows: DataFrame, part: Column | None = None, touched: Collection[str] = ()) -> None:
-        """Write a run's rows as whole parts; ``touched`` parts without rows become empty."""
+        """Write a run's rows as whole parts; ``touched`` parts without rows become empty.
+
+        Rows of stored entities are expected in ranges of their keys, as a merge leaves them; else each date gets many files.
+        """
         schema = rows.schema.json()
         if name in ENTITIES:
-            # A range of dates and times for each task: few files a date, and a hot date is split.
-            rows = rows.withColumn("part", date_part(name)).repartitionByRange("part", key_time(name))
-        else:
-            rows = rows.withColumn("part", F.lit(WHOLE) if part is None else part.cast("string"))
+            part = date_part(name)
+        rows = rows.withColumn("part", F.lit(WHOLE) if part is None else part.cast("string"))
         rows.write.partitionBy("part").parquet(f"{self.root}/data/{run}/{name}")
         written = [n.removeprefix("part=") for n in self._names(f"{self.root}/data/{run}/{name}") if n.startswith("part=")]
         self._written |= {self._part_path(run, name, p) for p in written}
-        touched = [WHOLE] if part is None and name not in ENTITIES else touched
+        touched = [WHOLE] if part is None else touched
         self._pending.setdefault(run, {})[name] = (schema, {p: None for p in touched} | {p: run for p in written})
 
     def stage(self, run: str, name: str, rows: DataFrame) -> DataFrame:
