@@ -30,6 +30,8 @@ from ..operators.fold import PLACE_COLUMNS, key_time, with_places
 from ..schemas import ENTITIES
 
 WHOLE, NO_DATE = "all", "none"
+# Hashes and addresses fill most of a trade; this codec halves their hexadecimal digits, which the default keeps.
+CODEC = "zstd"
 # Characters of the date that name a part: a day, or a month or year for tables with few rows a day.
 PART_CHARS = {"trades": 10, "market_events": 10, "markets": 7, "tags": 4}
 REJECTS_SCHEMA = "page_seq long, pos int, entity string, reason string, label string, record string"
@@ -153,7 +155,7 @@ class TableStore:
         if name in ENTITIES:
             part = date_part(name)
         rows = rows.withColumn("part", F.lit(WHOLE) if part is None else part.cast("string"))
-        rows.write.partitionBy("part").parquet(f"{self.root}/data/{run}/{name}")
+        rows.write.option("compression", CODEC).partitionBy("part").parquet(f"{self.root}/data/{run}/{name}")
         written = [n.removeprefix("part=") for n in self._names(f"{self.root}/data/{run}/{name}") if n.startswith("part=")]
         self._written |= {self._part_path(run, name, p) for p in written}
         touched = [WHOLE] if part is None else touched
@@ -162,7 +164,7 @@ class TableStore:
     def stage(self, run: str, name: str, rows: DataFrame) -> DataFrame:
         """Write rows that a run uses more than once and read them back."""
         path = f"{self.root}/data/{run}/_{name}"
-        rows.write.parquet(path)
+        rows.write.option("compression", CODEC).parquet(path)
         self._scratch.append(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
