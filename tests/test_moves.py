@@ -102,3 +102,17 @@ def test_wallets_a_minute_apart(spark):
     got = {tuple(r) for r in wallets.synchronized_wallets(trades).collect()}
     assert got == plain_pairs(trades.collect()) == {("a", "b", 2, 3, 4), ("b", "c", 2, 4, 4)}
     assert wallets.synchronized_wallets(trades.where("false")).count() == 0
+
+
+def test_crowded_minutes_are_shared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(wallets, "MEETINGS_PER_TASK", 1000, raising=False)
+
+    def together(n):  # made-up purchases: n wallets buy in two markets at once
+        trades = spark.range(2 * n).selectExpr(
+            f"concat('w', id % {n}) as proxy_wallet", f"concat('m', id div {n}) as condition_id", "0 as outcome_index",
+            "'BUY' as side", "1L as timestamp", "timestamp'2024-01-01 12:00:00' as trade_time")
+        pairs = wallets.synchronized_wallets(trades)
+        assert pairs.count() == n * (n - 1) // 2
+        return pairs.rdd.getNumPartitions()
+
+    assert together(100) >= together(10) + 20
