@@ -63,6 +63,25 @@ def test_no_task_sorts_all_contexts_of_a_common_passage(spark, monkeypatch):
     check(documents(spark, rows))
 
 
+def test_a_common_passage_is_not_counted_for_each_text_that_has_it(spark, monkeypatch):
+    count, counted = passages._count_passages, []
+
+    def recorded(contexts):
+        found = count(contexts)
+        counted.append(found.count())
+        return found
+
+    monkeypatch.setattr(passages, "BUCKET_CONTEXTS", 40)
+    monkeypatch.setattr(passages, "_count_passages", recorded)
+    common, rare = prose(1, 100), prose(2, 30)
+    # A sign of its own on either side, so that texts have no more than the passage in common
+    rows = [(i, prose(100 + i, 60) + chr(27 + i) + common + chr(27 + i) + prose(500 + i, 60)) for i in range(100)]
+    rows += [(200 + i, prose(700 + i, 60) + common + rare + prose(800 + i, 60)) for i in range(2)]
+    check(documents(spark, rows))
+    # Only the two texts that go on alike have anything that a sample may lack.
+    assert len(counted) == 1 and counted[0] <= 10
+
+
 def test_stored_documents(spark, data_root):
     df = read_table(spark, f"{data_root}/sf0.001", "documents")
     check(df)
