@@ -8,7 +8,6 @@ its whole sequence of words as one.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import lru_cache
 
 import numpy as np
 import xxhash
@@ -16,25 +15,12 @@ import xxhash
 from .perfect_hash import mix
 
 SHINGLE_WORDS = 5
-_KEPT_WORDS = 1_000_000  # hashes that a worker keeps; beyond that it starts afresh
 _WEIGHTS = mix(np.arange(SHINGLE_WORDS), 7) | np.uint64(1)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) > _KEPT_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_digest(word)
-        return value
-
-
-@lru_cache(maxsize=1)
-def _word_table() -> _WordHashes:
-    return _WordHashes()
-
-
 def hash_words(words: Iterable[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(map(_word_table().__getitem__, words)), ">u8").astype(np.uint64)
+    # Hashing a word again is quicker than finding it in a table of all words.
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), ">u8").astype(np.uint64)
 
 
 def text_words(text: bytes | None) -> list[bytes]:

@@ -1,6 +1,8 @@
 import random
+import tracemalloc
 
 from marketlens.llm.line_dedup import remove_repeated_lines, within_one_edit
+from marketlens.llm.shingles import hash_words
 from marketlens.sources.tables import read_table
 
 from .texts import documents, prose
@@ -65,3 +67,12 @@ def test_one_edit():
     for _ in range(3000):
         a, b = ([pick.choice("ab") for _ in range(pick.randint(0, 5))] for _ in range(2))
         assert within_one_edit(a, b) == (word_distance(a, b) <= 1), (a, b)
+
+
+def test_hashed_words_take_no_memory_afterwards():
+    tracemalloc.start()
+    try:
+        assert len(set(hash_words(b"word%d" % i for i in range(50_000)).tolist())) == 50_000
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
