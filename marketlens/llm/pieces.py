@@ -5,6 +5,7 @@ into one token, so a text can be cut before every blank that follows a visible
 character, and the ids of the pieces concatenate to the ids of the text. Most
 pieces are common words; each worker keeps the ids of those it has seen. A new
 piece is often a known word before another mark, which no token spans either.
+So new words are encoded in one text, with a mark after each to tell them apart.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from array import array
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -22,12 +24,13 @@ from tokenizers import Tokenizer
 _PIECE = re.compile(r"\s*\S++(?:(?![ \t-\r])\s+\S*+)*|\s+")
 # Any white space besides spaces and line breaks, and the mark that str.split cuts at.
 _RARE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"] + ["\x00"]
-# A word, the marks that end it and maybe the first word of the next line. Apostrophes and the
+# A word, maybe the marks that end it and the first word of the next line. Apostrophes and the
 # characters of special tokens (<|...|>) can belong to one token with letters, so they aren't among the marks.
 _LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
-_MARKED_WORD = re.compile(rf"(\s?{_LETTERS})([.,;:!?*$%&#]+)(?:(\n)({_LETTERS}))?")
+_WORD = re.compile(rf"([ \n]?{_LETTERS})(?:([.,;:!?*$%&#]+)(?:(\n)({_LETTERS}))?)?")
+_MARK = "#"
 
-#: Pieces whose ids a worker keeps (about 200 bytes each); beyond that it starts afresh.
+#: Pieces whose ids a worker keeps (about 200 bytes each); beyond that it forgets those not seen for long.
 KEPT_PIECES = 1_200_000
 
 
@@ -47,6 +50,8 @@ class PieceEncoder:
         self._tokenizer.no_padding()
         self._kept = kept
         self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._mark, = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
 
     def id_dtype(self, *more: int) -> str:
         """The smallest numpy type that holds every id of the vocabulary, and ``more``."""
@@ -56,30 +61,52 @@ class PieceEncoder:
         """How many tokens each piece has."""
         return [len(found.ids) for found in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
-    def _learn(self, parts: list[str]) -> None:
-        if len(self._ids) > self._kept:
-            self._ids.clear()
-        new, marked = set(), {}
-        for piece in set(parts).difference(self._ids):
-            if match := _MARKED_WORD.fullmatch(piece):
-                marked[piece] = [part for part in match.groups() if part]
-                new.update(marked[piece])
+    def _recall(self, parts: set[str]) -> set[str]:
+        """Take over what the older half of the table has of ``parts``; returns those that neither half has."""
+        parts = parts.difference(self._ids)
+        known = self._older.keys() & parts
+        self._ids.update(zip(known, map(self._older.__getitem__, known)))
+        return parts - known
+
+    def _learn(self, parts: set[str]) -> None:
+        if len(self._ids) > self._kept // 2:
+            self._older, self._ids = self._ids, {}
+        words, others, split = set(), set(), {}
+        for piece in self._recall(parts):
+            if match := _WORD.fullmatch(piece):
+                word, marks, line_break, next_word = match.groups()
+                words.add(word)
+                if next_word:
+                    words.add(next_word)
+                    others.update((marks, line_break))
+                    split[piece] = word, marks, line_break, next_word
+                elif marks:
+                    others.add(marks)
+                    split[piece] = word, marks
             else:
-                new.add(piece)
-        new = list(new.difference(self._ids))
-        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                others.add(piece)
+        if words := list(self._recall(words)):
+            found, = self._tokenizer.encode_batch_fast([_MARK.join(words) + _MARK], add_special_tokens=False)
+            ids, start = np.array(found.ids, "<u4"), 0
+            for word, end in zip(words, np.flatnonzero(ids == self._mark).tolist(), strict=True):
+                self._ids[word] = ids[start:end].tobytes()
+                start = end + 1
+        others = list(self._recall(others))
+        for piece, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self._ids[piece] = array("I", found.ids).tobytes()
-        for piece, split in marked.items():
-            self._ids[piece] = b"".join(map(self._ids.__getitem__, split))
+        for piece, parts in split.items():
+            self._ids[piece] = b"".join(map(self._ids.__getitem__, parts))
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         parts = pieces(text)
-        try:
-            return b"".join(map(self._ids.__getitem__, parts))
-        except KeyError:
-            self._learn(parts)
-            return b"".join(map(self._ids.__getitem__, parts))
+        found = list(map(self._ids.get, parts))
+        if None in found:
+            new = [i for i, ids in enumerate(found) if ids is None]
+            self._learn({parts[i] for i in new})
+            for i in new:
+                found[i] = self._ids[parts[i]]
+        return b"".join(found)
 
 
 @lru_cache(maxsize=2)

@@ -1,13 +1,15 @@
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from marketlens.llm.perfect_hash import PerfectHash
-from marketlens.llm.pieces import tokenizer_path
+from marketlens.llm.pieces import PieceEncoder, tokenizer_path
 from marketlens.llm.token_files import END_ID, TokenShard, read_manifest, read_token_documents, write_token_files
 
-from .texts import ODD_ROWS, documents
+from .texts import ODD_ROWS, documents, prose
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -38,3 +40,20 @@ def test_files_hold_the_library_s_ids(spark, scratch):
 def test_empty_table(spark, scratch):
     write_token_files(documents(spark, ODD_ROWS).where("false"), f"file://{scratch}/none", tokenizer_path(TOKENIZER))
     assert read_token_documents(spark, f"file://{scratch}/none").count() == 0
+
+
+@pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
+def test_words_in_use_are_encoded_once(name):
+    encoder, plain, sent = PieceEncoder(Path(tokenizer_path(name)).read_text(), kept=400), Tokenizer.from_file(tokenizer_path(name)), []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Recorder()
+    marks = ["#", "\n", "\t", "\x1c", "\xa0", "'s ", "...\n", "# #", " <|", "é", "\u0301 ", "7", "  "]
+    for i in range(200):
+        text = f"The Overcoat {prose(i, 30)}{marks[i % len(marks)]}{prose(1000 + i, 5)}"
+        assert encoder.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+    assert sum(text.count(" Overcoat") for text in sent) == 1
