@@ -82,6 +82,23 @@ def test_a_common_passage_is_not_counted_for_each_text_that_has_it(spark, monkey
     assert len(counted) == 1 and counted[0] <= 10
 
 
+def test_passages_that_end_beyond_a_common_one_are_not_hashed_one_by_one(spark, monkeypatch):
+    hash_contexts, hashed = passages._hash_contexts, []
+
+    def recorded(contexts, name, hashes):
+        found = hash_contexts(contexts, name, hashes)
+        hashed.append(found.count())
+        return found
+
+    monkeypatch.setattr(passages, "BUCKET_CONTEXTS", 100)
+    monkeypatch.setattr(passages, "_hash_contexts", recorded)
+    common = prose(1, 100)
+    # Texts go on alike for a few bytes in pairs, other pairs before the passage than after it.
+    rows = [(i, f"{prose(100 + i, 60)}{chr(300 + i)}<{i % 150:03}>{common}<{i // 2:03}>{chr(300 + i)}{prose(500 + i, 60)}") for i in range(300)]
+    check(documents(spark, rows))
+    assert hashed and sum(hashed) < len(rows)
+
+
 def test_stored_documents(spark, data_root):
     df = read_table(spark, f"{data_root}/sf0.001", "documents")
     check(df)
